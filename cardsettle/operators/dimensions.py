@@ -103,3 +103,64 @@ def title_truncations(merchants: DataFrame) -> DataFrame:
     return merchants.filter(n > TITLE_WIDTH).select(
         "merchant_id", "last_name", title_of(F.col("last_name")).alias("title"), (n - TITLE_WIDTH).cast("int").alias("cut_chars")
     )
+
+
+# Reference SQL (DuckDB) for the dimension queries; business date 2024-02-15.
+ATTRIBUTED_CTE = """
+attributed AS (
+  SELECT fd.*, m.merchant_id, substr(m.last_name, 1, 32) AS title, m.bsb, m.account
+  FROM first_days fd
+  JOIN terminals t ON fd.terminal_id = t.terminal_id
+  JOIN merchants m ON t.merchant_id = m.merchant_id)"""
+
+DIMENSION_KEY_CHECK_SQL = """
+SELECT 'terminals' AS table_name, terminal_id AS id, count(*) AS n_rows FROM terminals
+GROUP BY terminal_id HAVING count(*) > 1
+UNION ALL
+SELECT 'merchants', merchant_id, count(*) FROM merchants GROUP BY merchant_id HAVING count(*) > 1"""
+
+MERCHANTS_MISSING_BANK_DETAILS_SQL = """
+WITH problems AS (
+  SELECT merchant_id,
+         CASE WHEN bsb IS NULL OR bsb = '' THEN 'missing_bsb'
+              WHEN NOT regexp_full_match(bsb, '[0-9]{6}') THEN 'bad_bsb' END AS p1,
+         CASE WHEN account IS NULL OR account = '' THEN 'missing_account'
+              WHEN NOT regexp_full_match(account, '[0-9]{1,10}') THEN 'bad_account' END AS p2
+  FROM merchants),
+flat AS (
+  SELECT merchant_id, p1 AS problem FROM problems WHERE p1 IS NOT NULL
+  UNION ALL SELECT merchant_id, p2 FROM problems WHERE p2 IS NOT NULL)
+SELECT merchant_id, problem,
+       merchant_id IN (SELECT merchant_id FROM terminals WHERE merchant_id IS NOT NULL) AS owns_terminal
+FROM flat"""
+
+TITLE_TRUNCATIONS_SQL = """
+SELECT merchant_id, last_name, substr(last_name, 1, 32) AS title, CAST(length(last_name) - 32 AS INTEGER) AS cut_chars
+FROM merchants WHERE length(last_name) > 32"""
+
+
+def _attribute_sql() -> str:
+    from cardsettle.operators.feed import FEED_COLUMNS_SQL, FIRST_VERSIONS_CTES
+
+    return f"""
+WITH {FIRST_VERSIONS_CTES}, {ATTRIBUTED_CTE}
+SELECT {FEED_COLUMNS_SQL}, merchant_id, title, bsb, account FROM attributed"""
+
+
+def _unmatched_sql() -> str:
+    from cardsettle.operators.feed import FEED_COLUMNS_SQL, FIRST_VERSIONS_CTES
+
+    return f"""
+WITH {FIRST_VERSIONS_CTES}
+SELECT {FEED_COLUMNS_SQL},
+       CASE WHEN fd.terminal_id IS NULL OR fd.terminal_id NOT IN (SELECT terminal_id FROM terminals)
+            THEN 'unknown_terminal' ELSE 'unknown_merchant' END AS reason
+FROM first_days fd
+WHERE fd.download_day <= DATE '2024-02-15'
+  AND fd.txn_nr NOT IN (
+    SELECT f.txn_nr FROM first_days f JOIN terminals t ON f.terminal_id = t.terminal_id
+    JOIN merchants m ON t.merchant_id = m.merchant_id)"""
+
+
+ATTRIBUTE_MERCHANTS_SQL = _attribute_sql()
+UNMATCHED_TRANSACTIONS_SQL = _unmatched_sql()

@@ -157,3 +157,79 @@ def feed_validation_report(feed: DataFrame, terminals: DataFrame) -> DataFrame:
         weighted(arithmetic).alias("n_arithmetic"),
         weighted(F.col("amount_cents") < 0).alias("n_refunds"),
     )
+
+
+# Reference SQL (DuckDB) for the feed queries, over the input tables registered as views
+# under their own names; used to check the Spark plans. Business date 2024-02-15.
+FIRST_VERSIONS_CTES = """
+feed_rows AS (SELECT DISTINCT * FROM card_txns),
+first_keys AS (
+  SELECT txn_nr, min(coalesce(download_ts, TIMESTAMP '0001-01-01 00:00:00')) AS first_ts
+  FROM feed_rows GROUP BY txn_nr),
+first_versions AS (
+  SELECT f.txn_nr, f.download_ts, f.terminal_id, f.card_id, f.txn_ts, f.old_cents, f.amount_cents,
+         f.new_cents, f.status, f.error_code
+  FROM feed_rows f JOIN first_keys k
+    ON f.txn_nr = k.txn_nr AND coalesce(f.download_ts, TIMESTAMP '0001-01-01 00:00:00') = k.first_ts),
+first_days AS (
+  SELECT *, coalesce(CAST(download_ts AS DATE),
+                     (SELECT min(CAST(download_ts AS DATE)) FROM card_txns)) AS download_day
+  FROM first_versions)"""
+
+FEED_COLUMNS_SQL = "txn_nr, download_ts, terminal_id, card_id, txn_ts, old_cents, amount_cents, new_cents, status, error_code"
+
+SCAN_TRANSACTIONS_SQL = """
+SELECT * FROM card_txns
+WHERE download_ts < TIMESTAMP '2024-02-16 00:00:00' OR download_ts IS NULL"""
+
+DEDUPLICATED_FEED_SQL = f"WITH {FIRST_VERSIONS_CTES} SELECT {FEED_COLUMNS_SQL} FROM first_versions"
+
+NEW_TRANSACTIONS_SQL = f"""
+WITH {FIRST_VERSIONS_CTES},
+feed_days AS (
+  SELECT *, coalesce(CAST(download_ts AS DATE),
+                     (SELECT min(CAST(download_ts AS DATE)) FROM card_txns)) AS download_day
+  FROM card_txns)
+SELECT {FEED_COLUMNS_SQL} FROM feed_days
+WHERE download_day <= DATE '2024-02-15'
+  AND txn_nr NOT IN (SELECT txn_nr FROM first_days WHERE download_day < DATE '2024-02-15')"""
+
+INGEST_NEW_TRANSACTIONS_SQL = f"""
+WITH {FIRST_VERSIONS_CTES}
+SELECT {FEED_COLUMNS_SQL}, CAST(NULL AS VARCHAR) AS lodgement_ref
+FROM first_days WHERE download_day = DATE '2024-02-15'"""
+
+RESENT_CONFLICTS_SQL = f"""
+WITH {FIRST_VERSIONS_CTES},
+later AS (
+  SELECT DISTINCT r.* FROM card_txns r JOIN first_versions f ON r.txn_nr = f.txn_nr
+  WHERE r.download_ts IS NOT NULL AND (f.download_ts IS NULL OR r.download_ts > f.download_ts))
+SELECT l.txn_nr, f.download_ts AS first_download_ts, l.download_ts AS resend_download_ts,
+       f.amount_cents AS first_amount_cents, l.amount_cents AS resend_amount_cents,
+       (f.amount_cents IS DISTINCT FROM l.amount_cents) AS amount_changed
+FROM later l JOIN first_versions f ON l.txn_nr = f.txn_nr"""
+
+FEED_VALIDATION_REPORT_SQL = f"""
+WITH {FIRST_VERSIONS_CTES},
+grouped AS (
+  SELECT txn_nr, download_ts, terminal_id, card_id, txn_ts, old_cents, amount_cents, new_cents,
+         status, error_code, count(*) AS k
+  FROM card_txns GROUP BY ALL),
+marked AS (
+  SELECT g.*,
+         coalesce(CAST(g.download_ts AS DATE),
+                  (SELECT min(CAST(download_ts AS DATE)) FROM card_txns)) AS download_day,
+         coalesce(g.download_ts, TIMESTAMP '0001-01-01 00:00:00') = fk.first_ts AS is_first,
+         g.terminal_id IS NOT NULL
+           AND g.terminal_id NOT IN (SELECT terminal_id FROM terminals WHERE terminal_id IS NOT NULL) AS unknown
+  FROM grouped g JOIN first_keys fk ON g.txn_nr = fk.txn_nr)
+SELECT download_day,
+       CAST(sum(k) AS BIGINT) AS n_rows,
+       CAST(sum(k - 1) AS BIGINT) AS n_repeats,
+       CAST(sum(CASE WHEN is_first THEN 0 ELSE 1 END) AS BIGINT) AS n_resends,
+       CAST(sum(CASE WHEN terminal_id IS NULL THEN k ELSE 0 END) AS BIGINT) AS n_null_terminal,
+       CAST(sum(CASE WHEN amount_cents IS NULL THEN k ELSE 0 END) AS BIGINT) AS n_null_amount,
+       CAST(sum(CASE WHEN unknown THEN k ELSE 0 END) AS BIGINT) AS n_unknown_terminal,
+       CAST(sum(CASE WHEN new_cents <> old_cents - amount_cents THEN k ELSE 0 END) AS BIGINT) AS n_arithmetic,
+       CAST(sum(CASE WHEN amount_cents < 0 THEN k ELSE 0 END) AS BIGINT) AS n_refunds
+FROM marked GROUP BY download_day"""

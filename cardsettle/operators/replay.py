@@ -139,3 +139,139 @@ def settle_period(tables: Tables, first: DataFrame | None = None) -> SettledPeri
 def transaction_lodgements(period: SettledPeriod) -> DataFrame:
     """Every first version with the reference that paid it and its date, NULL if unpaid."""
     return period.first.select("txn_nr").join(period.stamps, "txn_nr", "left")
+
+
+# Reference SQL (DuckDB) for settling the period: the carry-forward rule as a recursive
+# query over each merchant's download days, then numbering, debits and stamps. It is an
+# independent statement of the rule used to check the fold above.
+def _period_ctes() -> str:
+    from cardsettle.operators.dimensions import ATTRIBUTED_CTE
+    from cardsettle.operators.feed import FIRST_VERSIONS_CTES
+
+    return f"""
+{FIRST_VERSIONS_CTES}, {ATTRIBUTED_CTE},
+minimum AS (
+  SELECT CAST(CAST(param_value AS DECIMAL(20, 2)) * 100 AS BIGINT) AS min_cents
+  FROM settle_params WHERE param_id = 'DMIN'),
+merchant_days AS (
+  SELECT merchant_id, download_day, CAST(coalesce(sum(amount_cents), 0) AS BIGINT) AS cents,
+         row_number() OVER (PARTITION BY merchant_id ORDER BY download_day) AS i
+  FROM attributed GROUP BY merchant_id, download_day),
+fold AS (
+  SELECT merchant_id, i, download_day, cents AS balance, cents > (SELECT min_cents FROM minimum) AS paid
+  FROM merchant_days WHERE i = 1
+  UNION ALL
+  SELECT d.merchant_id, d.i, d.download_day,
+         CASE WHEN f.paid THEN 0 ELSE f.balance END + d.cents,
+         CASE WHEN f.paid THEN 0 ELSE f.balance END + d.cents > (SELECT min_cents FROM minimum)
+  FROM fold f JOIN merchant_days d ON d.merchant_id = f.merchant_id AND d.i = f.i + 1),
+payments AS (
+  SELECT merchant_id, download_day AS settle_date, CAST(balance AS BIGINT) AS credit_cents FROM fold WHERE paid),
+numbered AS (
+  SELECT p.*, strftime(p.settle_date, '%Y%m%d')
+           || lpad(CAST(row_number() OVER (PARTITION BY p.settle_date ORDER BY p.merchant_id) AS VARCHAR), 7, '0') AS lodgement_ref
+  FROM payments p),
+period_days AS (
+  SELECT CAST(unnest(generate_series(min(download_day), max(download_day), INTERVAL 1 DAY)) AS DATE) AS settle_date
+  FROM first_days),
+credits AS (
+  SELECT n.lodgement_ref, 1 AS record_type, m.bsb, m.account, 50 AS txn_code, n.credit_cents,
+         CAST(NULL AS BIGINT) AS debit_cents, n.credit_cents AS total_cents, n.merchant_id,
+         substr(m.last_name, 1, 32) AS title, 'F' AS bank_flag, 'SMARTCARD TRANS' AS remitter,
+         '00000000' AS gst_tax, n.settle_date
+  FROM numbered n JOIN merchants m ON n.merchant_id = m.merchant_id),
+debits AS (
+  SELECT strftime(d.settle_date, '%Y%m%d') || lpad(CAST(count(c.lodgement_ref) + 1 AS VARCHAR), 7, '0') AS lodgement_ref,
+         1 AS record_type, o.bsb, o.account, 12 AS txn_code, CAST(NULL AS BIGINT) AS credit_cents,
+         CAST(coalesce(sum(c.credit_cents), 0) AS BIGINT) AS debit_cents,
+         CAST(coalesce(sum(c.credit_cents), 0) AS BIGINT) AS total_cents,
+         CAST(NULL AS BIGINT) AS merchant_id, o.title, 'N' AS bank_flag, 'SMARTCARD TRANS' AS remitter,
+         '00000000' AS gst_tax, d.settle_date
+  FROM period_days d LEFT JOIN credits c ON c.settle_date = d.settle_date CROSS JOIN organisation o
+  GROUP BY d.settle_date, o.bsb, o.account, o.title),
+entries AS (SELECT * FROM credits UNION ALL SELECT * FROM debits),
+paid_on AS (
+  SELECT a.txn_nr, a.merchant_id, min(p.settle_date) AS settle_date
+  FROM attributed a JOIN payments p ON p.merchant_id = a.merchant_id AND p.settle_date >= a.download_day
+  GROUP BY a.txn_nr, a.merchant_id),
+stamps AS (
+  SELECT po.txn_nr, n.lodgement_ref, po.settle_date
+  FROM paid_on po JOIN numbered n ON n.merchant_id = po.merchant_id AND n.settle_date = po.settle_date)"""
+
+
+def _day_ctes(d: str) -> str:
+    """The state when day ``d`` (ISO text) is settled, as further CTEs."""
+    return f"""
+staged_on AS (
+  SELECT fd.txn_nr, fd.download_ts, fd.terminal_id, fd.card_id, fd.txn_ts, fd.old_cents, fd.amount_cents,
+         fd.new_cents, fd.status, fd.error_code, s.lodgement_ref
+  FROM first_days fd LEFT JOIN (SELECT * FROM stamps WHERE settle_date < DATE '{d}') s ON fd.txn_nr = s.txn_nr
+  WHERE fd.download_day <= DATE '{d}'),
+unpaid AS (
+  SELECT a.* FROM attributed a JOIN staged_on s ON a.txn_nr = s.txn_nr WHERE s.lodgement_ref IS NULL),
+day_totals AS (
+  SELECT merchant_id, title, bsb, account, CAST(sum(amount_cents) AS BIGINT) AS total_cents
+  FROM unpaid GROUP BY merchant_id, title, bsb, account),
+day_payable AS (SELECT * FROM day_totals WHERE total_cents > (SELECT min_cents FROM minimum)),
+day_numbered AS (
+  SELECT *, strftime(DATE '{d}', '%Y%m%d')
+            || lpad(CAST(row_number() OVER (ORDER BY merchant_id) AS VARCHAR), 7, '0') AS lodgement_ref
+  FROM day_payable),
+day_credits AS (
+  SELECT lodgement_ref, 1 AS record_type, bsb, account, 50 AS txn_code, total_cents AS credit_cents,
+         CAST(NULL AS BIGINT) AS debit_cents, total_cents, merchant_id, title, 'F' AS bank_flag,
+         'SMARTCARD TRANS' AS remitter, '00000000' AS gst_tax, DATE '{d}' AS settle_date
+  FROM day_numbered),
+day_debit AS (
+  SELECT strftime(DATE '{d}', '%Y%m%d') || lpad(CAST((SELECT count(*) FROM day_credits) + 1 AS VARCHAR), 7, '0') AS lodgement_ref,
+         1 AS record_type, o.bsb, o.account, 12 AS txn_code, CAST(NULL AS BIGINT) AS credit_cents,
+         CAST(coalesce((SELECT sum(credit_cents) FROM day_credits), 0) AS BIGINT) AS debit_cents,
+         CAST(coalesce((SELECT sum(credit_cents) FROM day_credits), 0) AS BIGINT) AS total_cents,
+         CAST(NULL AS BIGINT) AS merchant_id, o.title, 'N' AS bank_flag, 'SMARTCARD TRANS' AS remitter,
+         '00000000' AS gst_tax, DATE '{d}' AS settle_date
+  FROM organisation o),
+day_entries AS (SELECT * FROM day_credits UNION ALL SELECT * FROM day_debit)"""
+
+
+def period_sql(select: str) -> str:
+    """A query over the settled period's CTEs (``first_days``, ``attributed``, ``payments``,
+    ``numbered``, ``entries``, ``stamps``, ...)."""
+    return f"WITH RECURSIVE {_period_ctes()}\n{select}"
+
+
+def day_sql(select: str, d: str = "2024-02-15") -> str:
+    """A query over the state when ``d`` is settled (``staged_on``, ``unpaid``, ``day_totals``,
+    ``day_payable``, ``day_numbered``, ``day_credits``, ``day_debit``, ``day_entries``)."""
+    return f"WITH RECURSIVE {_period_ctes()}, {_day_ctes(d)}\n{select}"
+
+
+ENTRY_COLUMNS_SQL = (
+    "lodgement_ref, record_type, bsb, account, txn_code, credit_cents, debit_cents, total_cents, "
+    "merchant_id, title, bank_flag, remitter, gst_tax, settle_date"
+)
+FEED_COLS = "txn_nr, download_ts, terminal_id, card_id, txn_ts, old_cents, amount_cents, new_cents, status, error_code"
+
+SETTLEMENT_REPLAY_SQL = period_sql("SELECT merchant_id, settle_date, credit_cents FROM payments")
+BACKFILL_SETTLEMENTS_SQL = period_sql(f"SELECT {ENTRY_COLUMNS_SQL} FROM entries")
+TRANSACTION_LODGEMENTS_SQL = period_sql(
+    "SELECT f.txn_nr, s.lodgement_ref, s.settle_date FROM first_days f LEFT JOIN stamps s ON f.txn_nr = s.txn_nr"
+)
+SETTLEMENTS_ON_DATE_SQL = period_sql(f"SELECT {ENTRY_COLUMNS_SQL} FROM entries WHERE settle_date = DATE '2024-01-20'")
+STAGE_TRANSACTIONS_SQL = day_sql(f"SELECT {FEED_COLS}, lodgement_ref FROM staged_on")
+UNSETTLED_TRANSACTIONS_SQL = day_sql(f"SELECT {FEED_COLS} FROM staged_on WHERE lodgement_ref IS NULL")
+MERCHANT_TOTALS_SQL = day_sql("SELECT merchant_id, title, bsb, account, total_cents FROM day_totals")
+PAYABLE_MERCHANTS_SQL = day_sql("SELECT merchant_id, title, bsb, account, total_cents FROM day_payable")
+HELD_BALANCES_SQL = day_sql(
+    "SELECT merchant_id, title, bsb, account, total_cents FROM day_totals "
+    "WHERE total_cents IS NULL OR total_cents <= (SELECT min_cents FROM minimum)"
+)
+ASSIGN_LODGEMENT_REFS_SQL = day_sql("SELECT merchant_id, title, bsb, account, total_cents, lodgement_ref FROM day_numbered")
+CREDIT_ENTRIES_SQL = day_sql(f"SELECT {ENTRY_COLUMNS_SQL} FROM day_credits")
+BALANCING_DEBIT_SQL = day_sql(f"SELECT {ENTRY_COLUMNS_SQL} FROM day_debit")
+DAILY_SETTLEMENT_SQL = day_sql(f"SELECT {ENTRY_COLUMNS_SQL} FROM day_entries")
+STAMP_TRANSACTIONS_SQL = day_sql(
+    "SELECT u.txn_nr, c.lodgement_ref FROM unpaid u JOIN day_credits c ON u.merchant_id = c.merchant_id"
+)
+MINIMUM_PAYOUT_CENTS_SQL = """
+SELECT CAST(CAST(param_value AS DECIMAL(20, 2)) * 100 AS BIGINT) AS min_cents
+FROM settle_params WHERE param_id = 'DMIN'"""
