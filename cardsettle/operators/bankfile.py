@@ -138,3 +138,56 @@ def bank_files_by_day(entries: DataFrame, days: DataFrame, file_seq: int = 1) ->
     )
     headers = day_keys.select("settle_date", F.lit(1).alias("line_no"), header_line(F.col("settle_date"), file_seq).alias("line"))
     return headers.unionByName(details.select("settle_date", "line_no", "line")).unionByName(trailers)
+
+
+# Reference SQL (DuckDB) for the bank file of business date 2024-02-15 (file number 1),
+# built on the day's entries from ``operators.replay.day_sql``.
+def _bank_sql() -> dict[str, str]:
+    from cardsettle.operators.replay import day_sql, period_sql
+
+    detail = """'1' || substr(bsb, 1, 3) || '-' || substr(bsb, 4, 3) || rpad(account, 10, ' ')
+       || lpad(CAST(txn_code AS VARCHAR), 2, '0') || lpad(CAST(total_cents AS VARCHAR), 10, '0')
+       || rpad(coalesce(title, ''), 32, ' ') || rpad(bank_flag, 3, ' ') || ' ' || lodgement_ref
+       || '032-797 001006' || rpad(remitter, 15, ' ') || ' ' || gst_tax"""
+    trailer_of = """rpad('7999-999', 20, ' ') || lpad(CAST(credit - debit AS VARCHAR), 10, '0')
+       || lpad(CAST(credit AS VARCHAR), 10, '0') || lpad(CAST(debit AS VARCHAR), 10, '0')
+       || repeat(' ', 18) || lpad(CAST(n AS VARCHAR), 6, '0')"""
+    totals = """SELECT CAST(coalesce(sum(credit_cents), 0) AS BIGINT) AS credit,
+       CAST(coalesce(sum(debit_cents), 0) AS BIGINT) AS debit, count(*) AS n FROM {src}"""
+    header = "'0' || repeat(' ', 17) || '01WBS' || repeat(' ', 7) || rpad('S/CARD BUS PAYMENTS', 26, ' ') || '038759INVOIC'"
+    day_lines = f"""
+SELECT 1 AS line_no, {header} || strftime(DATE '{{d}}', '%d%m%y') AS line
+UNION ALL
+SELECT CAST(row_number() OVER (ORDER BY lodgement_ref) + 1 AS INTEGER), {detail} FROM {{src}}
+UNION ALL
+SELECT CAST(n + 2 AS INTEGER), {trailer_of} FROM ({totals})"""
+    by_day = f"""
+SELECT settle_date, 1 AS line_no, {header} || strftime(settle_date, '%d%m%y') AS line FROM period_days
+UNION ALL
+SELECT settle_date, CAST(row_number() OVER (PARTITION BY settle_date ORDER BY lodgement_ref) + 1 AS INTEGER), {detail}
+FROM entries
+UNION ALL
+SELECT settle_date, CAST(n + 2 AS INTEGER), {trailer_of}
+FROM (SELECT settle_date, CAST(coalesce(sum(credit_cents), 0) AS BIGINT) AS credit,
+             CAST(coalesce(sum(debit_cents), 0) AS BIGINT) AS debit, count(*) AS n
+      FROM entries GROUP BY settle_date)"""
+    return {
+        "details": day_sql(f"SELECT lodgement_ref, {detail} AS line FROM day_entries"),
+        "trailer": day_sql(
+            f"SELECT credit - debit AS net_cents, credit AS credit_cents, debit AS debit_cents, n AS n_records, {trailer_of} AS line "
+            f"FROM ({totals.format(src='day_entries')})"
+        ),
+        "file": day_sql(day_lines.format(d="2024-02-15", src="day_entries")),
+        "re_export": period_sql(
+            day_lines.format(d="2024-01-20", src="(SELECT * FROM entries WHERE settle_date = DATE '2024-01-20')")
+        ),
+        "by_day": period_sql(by_day),
+    }
+
+
+_BANK_SQL = _bank_sql()
+BANK_FILE_DETAILS_SQL = _BANK_SQL["details"]
+BANK_FILE_TRAILER_SQL = _BANK_SQL["trailer"]
+BANK_FILE_SQL = _BANK_SQL["file"]
+RE_EXPORT_BANK_FILE_SQL = _BANK_SQL["re_export"]
+BANK_FILES_BY_DAY_SQL = _BANK_SQL["by_day"]

@@ -57,3 +57,40 @@ def merchant_statement(payments: DataFrame, fees: DataFrame) -> DataFrame:
         F.coalesce(F.col("fee_cents"), F.lit(0)).cast("bigint").alias("fee_cents"),
     )
     return out.withColumn("net_cents", F.col("banked_cents") - F.col("fee_cents"))
+
+
+# Reference SQL (DuckDB) for fees at 150 basis points.
+def _fees_sql() -> dict[str, str]:
+    from cardsettle.operators.replay import period_sql
+
+    fees_cte = """
+SELECT merchant_id, CAST(date_trunc('month', txn_ts) AS DATE) AS month,
+       CAST(coalesce(sum(amount_cents), 0) AS BIGINT) AS turnover_cents,
+       CAST(round(CAST(coalesce(sum(amount_cents), 0) AS DECIMAL(38, 0)) * 150 / 10000, 0) AS BIGINT) AS fee_cents
+FROM attributed WHERE txn_ts IS NOT NULL GROUP BY 1, 2"""
+    debits = f"""
+SELECT f.month, f.merchant_id, m.bsb, m.account, f.fee_cents AS debit_cents, CAST(NULL AS BIGINT) AS credit_cents
+FROM ({fees_cte}) f JOIN merchants m ON f.merchant_id = m.merchant_id WHERE f.fee_cents > 0"""
+    return {
+        "fees": period_sql(fees_cte),
+        "debits": period_sql(f"""
+{debits}
+UNION ALL
+SELECT month, CAST(NULL AS BIGINT), o.bsb, o.account, CAST(NULL AS BIGINT), CAST(sum(debit_cents) AS BIGINT)
+FROM ({debits}) d CROSS JOIN organisation o GROUP BY month, o.bsb, o.account"""),
+        "statement": period_sql(f"""
+SELECT coalesce(b.merchant_id, f.merchant_id) AS merchant_id, coalesce(b.month, f.month) AS month,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS n_deposits, CAST(coalesce(b.banked, 0) AS BIGINT) AS banked_cents,
+       CAST(coalesce(f.fee_cents, 0) AS BIGINT) AS fee_cents,
+       CAST(coalesce(b.banked, 0) - coalesce(f.fee_cents, 0) AS BIGINT) AS net_cents
+FROM (SELECT merchant_id, CAST(date_trunc('month', settle_date) AS DATE) AS month, count(*) AS n, sum(credit_cents) AS banked
+      FROM payments GROUP BY 1, 2) b
+FULL OUTER JOIN ({fees_cte}) f ON b.merchant_id = f.merchant_id AND b.month = f.month"""),
+    }
+
+
+_FEES_SQL = _fees_sql()
+MONTHLY_FEES_SQL = _FEES_SQL["fees"]
+FEE_DEBITS_SQL = _FEES_SQL["debits"]
+MONTHLY_FEE_BILLING_SQL = FEE_DEBITS_SQL
+MERCHANT_STATEMENT_SQL = _FEES_SQL["statement"]

@@ -129,3 +129,60 @@ def anomaly_scores(first: DataFrame, terminals: DataFrame) -> DataFrame:
         (F.lit(1.0) - F.exp(-raw / 3.0)).alias("score"),
     )
 
+
+
+# Reference SQL (DuckDB) for card screening, written with plain per-card windows as a
+# brute-force statement of each rule.
+def _fraud_sql() -> dict[str, str]:
+    from cardsettle.operators.feed import FIRST_VERSIONS_CTES
+
+    seq = f"""WITH {FIRST_VERSIONS_CTES},
+seq AS (
+  SELECT *, lag(new_cents) OVER (PARTITION BY card_id ORDER BY txn_ts, txn_nr) AS prev_new
+  FROM first_versions WHERE card_id IS NOT NULL AND txn_ts IS NOT NULL)"""
+    return {
+        "report": f"""{seq}
+SELECT txn_nr, card_id, 'arithmetic' AS rule, old_cents - amount_cents AS expected_cents, new_cents AS actual_cents
+FROM first_versions WHERE new_cents <> old_cents - amount_cents
+UNION ALL
+SELECT txn_nr, card_id, 'continuity', prev_new, old_cents FROM seq WHERE old_cents <> prev_new""",
+        "topups": f"""{seq}
+SELECT card_id, CAST(date_trunc('month', txn_ts) AS DATE) AS month, count(*) AS n_topups,
+       CAST(sum(old_cents - prev_new) AS BIGINT) AS topup_cents
+FROM seq WHERE old_cents - prev_new > 0 GROUP BY 1, 2""",
+        "taps": f"""WITH {FIRST_VERSIONS_CTES},
+g AS (
+  SELECT txn_nr, card_id, terminal_id, amount_cents, txn_ts,
+         lag(txn_nr) OVER w AS prev_nr, lag(txn_ts) OVER w AS prev_ts
+  FROM first_versions
+  WHERE card_id IS NOT NULL AND terminal_id IS NOT NULL AND txn_ts IS NOT NULL AND amount_cents IS NOT NULL
+  WINDOW w AS (PARTITION BY card_id, terminal_id, amount_cents ORDER BY txn_ts, txn_nr))
+SELECT txn_nr, prev_nr AS previous_txn_nr, card_id, terminal_id, amount_cents,
+       CAST(epoch_us(txn_ts) - epoch_us(prev_ts) AS BIGINT) AS gap_us
+FROM g WHERE prev_ts IS NOT NULL AND epoch_us(txn_ts) - epoch_us(prev_ts) <= 60000000""",
+        "balance": f"""WITH {FIRST_VERSIONS_CTES},
+r AS (
+  SELECT card_id, txn_nr, txn_ts, new_cents,
+         row_number() OVER (PARTITION BY card_id ORDER BY txn_ts DESC, txn_nr DESC) AS k
+  FROM first_versions WHERE card_id IS NOT NULL AND txn_ts < TIMESTAMP '2024-02-15 00:00:00')
+SELECT card_id, txn_nr, txn_ts, new_cents AS balance_cents FROM r WHERE k = 1""",
+        "velocity": f"""WITH {FIRST_VERSIONS_CTES},
+c AS (
+  SELECT txn_nr, card_id, txn_ts,
+         count(*) OVER (PARTITION BY card_id ORDER BY txn_ts
+                        RANGE BETWEEN CURRENT ROW AND INTERVAL '599999 microseconds' + INTERVAL '9 minutes' FOLLOWING) AS n
+  FROM first_versions WHERE card_id IS NOT NULL AND txn_ts IS NOT NULL)
+SELECT txn_nr, card_id, txn_ts AS window_start, n AS n_txns FROM c WHERE n >= 6""",
+        "breaks": f"""WITH {FIRST_VERSIONS_CTES}
+SELECT txn_nr, card_id, terminal_id, download_ts, old_cents - amount_cents AS expected_cents, new_cents AS actual_cents
+FROM first_versions WHERE new_cents <> old_cents - amount_cents""",
+    }
+
+
+_FRAUD_SQL = _fraud_sql()
+FRAUD_REPORT_SQL = _FRAUD_SQL["report"]
+INFERRED_TOPUPS_SQL = _FRAUD_SQL["topups"]
+DOUBLE_TAPS_SQL = _FRAUD_SQL["taps"]
+CARD_BALANCE_AS_OF_SQL = _FRAUD_SQL["balance"]
+CARD_VELOCITY_ALERTS_SQL = _FRAUD_SQL["velocity"]
+BALANCE_BREAKS_SQL = _FRAUD_SQL["breaks"]

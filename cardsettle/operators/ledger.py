@@ -85,3 +85,53 @@ def open_runs(events: DataFrame, d: dt.date) -> DataFrame:
     e = _events(events).filter(F.col("business_date") == F.lit(d))
     return e.groupBy("run_id").agg(F.count("outcome").alias("n_outcomes"), F.max("event_seq").alias("last_seq")).filter(F.col("n_outcomes") == 0)
 
+
+
+# Reference SQL (DuckDB) for the ledger queries over ``run_events``; business date 2024-02-15.
+RUN_GUARD_SQL = """
+SELECT DATE '2024-02-15' AS business_date,
+       count(*) > 0 AS already_settled
+FROM run_events WHERE outcome = 'Success' AND business_date >= DATE '2024-02-15'"""
+
+RUN_STATUS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_events),
+last_event AS (
+  SELECT run_id, outcome, remarks,
+         row_number() OVER (PARTITION BY run_id ORDER BY event_seq DESC, event_ts DESC) AS r FROM e)
+SELECT e.run_id, min(e.business_date) AS business_date,
+       min(CASE WHEN e.event_seq = 1 THEN e.event_ts END) AS run_start,
+       min(CASE WHEN e.outcome = 'Success' THEN e.event_ts END) AS run_end,
+       l.outcome, l.remarks
+FROM e JOIN last_event l ON e.run_id = l.run_id AND l.r = 1
+GROUP BY e.run_id, l.outcome, l.remarks"""
+
+RUN_HISTORY_DAILY_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_events),
+runs AS (
+  SELECT business_date, run_id, bool_or(coalesce(outcome = 'Success', false)) AS ok,
+         min(CASE WHEN outcome = 'Success' THEN event_ts END) AS ok_at,
+         min(CASE WHEN event_seq = 1 THEN event_ts END) AS start_at
+  FROM e GROUP BY business_date, run_id)
+SELECT business_date, count(*) AS n_runs, CAST(sum(CASE WHEN ok THEN 0 ELSE 1 END) AS BIGINT) AS n_failed,
+       bool_or(ok) AS settled, min(ok_at) AS settled_at, min(start_at) AS first_start
+FROM runs GROUP BY business_date"""
+
+EXPORT_FAILURES_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_events),
+ok AS (SELECT run_id, min(event_seq) AS ok_seq FROM e WHERE outcome = 'Success' GROUP BY run_id),
+fails AS (
+  SELECT e.*, row_number() OVER (PARTITION BY e.run_id ORDER BY e.event_seq DESC, e.event_ts DESC) AS r
+  FROM e JOIN ok ON e.run_id = ok.run_id WHERE e.outcome = 'Fail' AND e.event_seq > ok.ok_seq)
+SELECT run_id, business_date, remarks AS failed_step, event_ts AS fail_ts FROM fails WHERE r = 1"""
+
+SETTLEMENT_CALENDAR_GAPS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_events),
+span AS (
+  SELECT CAST(unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY)) AS DATE) AS business_date
+  FROM e),
+per_day AS (
+  SELECT business_date, count(DISTINCT run_id) AS n_runs, bool_or(coalesce(outcome = 'Success', false)) AS ok
+  FROM e GROUP BY business_date)
+SELECT s.business_date, CAST(coalesce(p.n_runs, 0) AS BIGINT) AS n_runs
+FROM span s LEFT JOIN per_day p ON s.business_date = p.business_date
+WHERE NOT coalesce(p.ok, false)"""

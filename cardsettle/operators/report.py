@@ -84,3 +84,24 @@ def banking_summary(entries: DataFrame, day, dispatch_date=None, prefix: str = F
         F.inline(F.array(*[F.struct((F.col("n") + len(head) + i + 1).cast("int").alias("line_no"), c.alias("line")) for i, c in enumerate(tail)]))
     )
     return header.select(F.col("line_no").cast("int"), "line").unionByName(rows).unionByName(footer)
+
+
+# Reference SQL (DuckDB) for the summary lines of business date 2024-02-15.
+def _report_sql() -> dict[str, str]:
+    from cardsettle.operators.replay import day_sql
+
+    dollars = "CAST(CAST(CAST({c} AS DECIMAL(38, 0)) / 100 AS DECIMAL(38, 2)) AS VARCHAR)"
+    row = f"""rpad(coalesce(CAST(merchant_id AS VARCHAR), ''), 12, ' ') || rpad(coalesce(title, ''), 35, ' ')
+       || rpad(substr(bsb, 1, 3) || '-' || substr(bsb, 4, 3) || coalesce(account, ''), 17, ' ')
+       || lpad(coalesce({dollars.format(c='debit_cents')}, ''), 11, ' ')
+       || lpad(coalesce({dollars.format(c='credit_cents')}, ''), 11, ' ')"""
+    total = f"""SELECT debit AS debit_cents, credit AS credit_cents,
+       'BALANCE TOTAL' || lpad({dollars.format(c='debit')}, 62, ' ') || lpad({dollars.format(c='credit')}, 11, ' ') AS line
+FROM (SELECT CAST(coalesce(sum(debit_cents), 0) AS BIGINT) AS debit,
+             CAST(coalesce(sum(credit_cents), 0) AS BIGINT) AS credit FROM day_entries)"""
+    return {"rows": day_sql(f"SELECT lodgement_ref, {row} AS line FROM day_entries"), "total": day_sql(total)}
+
+
+_REPORT_SQL = _report_sql()
+SUMMARY_ROWS_SQL = _REPORT_SQL["rows"]
+SUMMARY_TOTAL_SQL = _REPORT_SQL["total"]
