@@ -625,3 +625,41 @@ def audit_sample(spark: SparkSession, sf_dir: str, fraction: float = 0.01, seed:
     from cardsettle.operators import approx
 
     return approx.audit_sample(_first(spark, sf_dir)[1], fraction, seed)
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+
+def _streamed(spark: SparkSession, sf_dir: str, label: str):
+    from cardsettle.session import work_dir
+    from cardsettle.streaming.ingest import FeedStream
+
+    t = load_tables(spark, sf_dir)
+    stream = FeedStream(spark, work_dir(spark, label))
+    # The glob also picks up later feed files landed beside the first one.
+    return stream.run_available(f"{sf_dir.rstrip('/')}/card_txns*.parquet", t.terminals, t.merchants)
+
+
+def stream_stage_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stage the feed as a stream, each number once; returns the staged table."""
+    return _streamed(spark, sf_dir, "stream-stage").staged()
+
+
+def stream_hourly_terminal_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-terminal counts in one-hour windows of use time, updated as rows stream in."""
+    return _streamed(spark, sf_dir, "stream-hourly").hourly_terminal_counts()
+
+
+def stream_merchant_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running turnover per merchant, updated as rows stream in."""
+    return _streamed(spark, sf_dir, "stream-turnover").merchant_turnover()
+
+
+def stream_card_velocity_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cards with six or more payments within ten minutes, updated as rows stream in."""
+    return _streamed(spark, sf_dir, "stream-velocity").velocity_alerts()
+
+
+def stream_balance_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payments whose new balance is not old minus amount, alerted as rows stream in."""
+    return _streamed(spark, sf_dir, "stream-breaks").balance_breaks()
