@@ -25,6 +25,7 @@ from cardsettle.operators.settle import (
     number_credits,
 )
 from cardsettle.schemas import FEED_COLUMNS, SETTLEMENT_COLUMNS
+from cardsettle.session import materialized
 from cardsettle.sources.tables import Tables
 
 
@@ -112,18 +113,21 @@ def settle_period(tables: Tables, first: DataFrame | None = None) -> SettledPeri
     """Settle every day from the first to the last download day in one job.
 
     ``first`` (first versions with ``download_day``) is derived from the feed unless given,
-    for instance as staged rows read back from the store.
+    for instance as staged rows read back from the store. The first versions, the
+    per-merchant day totals, the payments and the numbered credits each feed several
+    results, so each is computed once and materialized (see ``session.materialized``); the
+    last three hold one row per merchant and day at most.
     """
     if first is None:
-        first = with_download_day(first_versions(tables.feed), earliest_download_day(tables.feed))
+        first = materialized(with_download_day(first_versions(tables.feed), earliest_download_day(tables.feed)))
     attributed = attribute_merchants(first, tables.terminals, tables.merchants)
-    amounts = merchant_day_amounts(attributed)
-    payments = carry_forward(amounts, tables.params)
+    amounts = materialized(merchant_day_amounts(attributed))
+    payments = materialized(carry_forward(amounts, tables.params))
     details = unique_merchants(tables.merchants)
     payable = payments.join(details, "merchant_id").select(
         "merchant_id", "title", "bsb", "account", F.col("credit_cents").alias("total_cents"), "settle_date"
     )
-    numbered = number_credits(payable)
+    numbered = materialized(number_credits(payable))
     credits = credit_entries(numbered)
     days = period_days(first)
     debits = balancing_debits(credits, tables.organisation, days)

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -53,3 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's persistent output."""
     return f"{checkpoint_root(spark)}/cardsettle/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: Spark would
+    otherwise recompute it per branch, because each branch prunes different columns and
+    so cannot reuse the other's shuffle. A reliable checkpoint survives the loss of an
+    executor, unlike a cached or locally checkpointed copy.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
