@@ -104,14 +104,14 @@ def ingest_batch(feed: DataFrame, staged_keys: DataFrame, d: dt.date) -> DataFra
 def resent_conflicts(feed: DataFrame) -> DataFrame:
     """Later versions of each transaction number, with whether the amount changed.
 
-    One sort-based window per ``txn_nr`` finds the first version; identical later rows
-    count once.
+    A partially aggregated minimum per ``txn_nr`` finds the first version and is joined
+    back on the number, so a number sent very many times is split by the skew join rather
+    than sorted in one task; identical later rows count once.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("txn_nr")
-    first = F.min(F.struct(F.col("download_ts").isNotNull().alias("k0"), F.col("download_ts").alias("ts"), F.col("amount_cents").alias("amt"))).over(w)
-    rows = feed.withColumn("_first", first)
+    first = feed.groupBy(F.col("txn_nr").alias("_nr")).agg(
+        F.min(F.struct(F.col("download_ts").isNotNull().alias("k0"), F.col("download_ts").alias("ts"), F.col("amount_cents").alias("amt"))).alias("_first")
+    )
+    rows = feed.join(first, feed["txn_nr"].eqNullSafe(first["_nr"])).drop("_nr")
     later = rows.filter(
         F.col("download_ts").isNotNull() & (F.col("_first.ts").isNull() | (F.col("download_ts") > F.col("_first.ts")))
     ).dropDuplicates(FEED_COLUMNS)
@@ -128,11 +128,14 @@ def resent_conflicts(feed: DataFrame) -> DataFrame:
 def feed_validation_report(feed: DataFrame, terminals: DataFrame) -> DataFrame:
     """Data-quality counts per download day: repeats, re-sends, nulls, unknown terminals,
     broken balance arithmetic and refunds."""
-    from pyspark.sql import Window
-
     distinct_rows = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
     key = F.struct(F.col("download_ts").isNotNull().alias("k0"), F.col("download_ts").alias("k1"))
-    ranked = distinct_rows.withColumn("_is_first", key == F.min(key).over(Window.partitionBy("txn_nr")))
+    first_keys = distinct_rows.groupBy(F.col("txn_nr").alias("_nr")).agg(F.min(key).alias("_first_key"))
+    ranked = (
+        distinct_rows.join(first_keys, distinct_rows["txn_nr"].eqNullSafe(first_keys["_nr"]))
+        .withColumn("_is_first", key == F.col("_first_key"))
+        .drop("_nr", "_first_key")
+    )
     known = terminals.select("terminal_id").distinct().withColumn("_known", F.lit(True))
     rows = ranked.join(known, "terminal_id", "left")
     rows = with_download_day(rows, earliest_download_day(feed))
@@ -201,13 +204,19 @@ FROM first_days WHERE download_day = DATE '2024-02-15'"""
 
 RESENT_CONFLICTS_SQL = f"""
 WITH {FIRST_VERSIONS_CTES},
+first_one AS (
+  -- one first version per number even where first versions conflict, so that each later
+  -- version is listed once; a null amount counts as the smallest
+  SELECT txn_nr, download_ts,
+         CASE WHEN count(*) > count(amount_cents) THEN NULL ELSE min(amount_cents) END AS amount_cents
+  FROM first_versions GROUP BY txn_nr, download_ts),
 later AS (
-  SELECT DISTINCT r.* FROM card_txns r JOIN first_versions f ON r.txn_nr = f.txn_nr
+  SELECT DISTINCT r.* FROM card_txns r JOIN first_one f ON r.txn_nr = f.txn_nr
   WHERE r.download_ts IS NOT NULL AND (f.download_ts IS NULL OR r.download_ts > f.download_ts))
 SELECT l.txn_nr, f.download_ts AS first_download_ts, l.download_ts AS resend_download_ts,
        f.amount_cents AS first_amount_cents, l.amount_cents AS resend_amount_cents,
        (f.amount_cents IS DISTINCT FROM l.amount_cents) AS amount_changed
-FROM later l JOIN first_versions f ON l.txn_nr = f.txn_nr"""
+FROM later l JOIN first_one f ON l.txn_nr = f.txn_nr"""
 
 FEED_VALIDATION_REPORT_SQL = f"""
 WITH {FIRST_VERSIONS_CTES},
