@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsettle.operators.dimensions import attribute_merchants, unique_merchants
@@ -35,37 +35,51 @@ def merchant_day_amounts(attributed: DataFrame) -> DataFrame:
 
 
 def carry_forward(day_amounts: DataFrame, params: DataFrame) -> DataFrame:
-    """Payments the daily rule makes: ``merchant_id, settle_date, credit_cents``."""
-    paid_type = "array<struct<settle_date:date,credit_cents:bigint>>"
+    """The daily rule per merchant and download day: ``merchant_id, download_day,
+    settle_date, credit_cents``.
+
+    ``settle_date`` is the day the money downloaded on ``download_day`` is paid (NULL while
+    it is still held at the end); ``credit_cents`` is set only on the paying day itself and
+    is the whole balance paid then. The fold keeps the days downloaded since the last
+    payment and, on a payment, marks all of them with the paying day, so the pay date of
+    every day comes out of the same pass as the payments.
+    """
+    out_type = "array<struct<download_day:date,settle_date:date,credit_cents:bigint>>"
+    zero = F.lit(0).cast("bigint")
+    no_days = F.array().cast("array<date>")
     per_merchant = day_amounts.groupBy("merchant_id").agg(
         F.sort_array(F.collect_list(F.struct("download_day", "day_cents"))).alias("days")
     )
     per_merchant = per_merchant.crossJoin(F.broadcast(minimum_payout_cents(params)))
-    start = F.struct(F.lit(0).cast("bigint").alias("balance"), F.array().cast(paid_type).alias("paid"))
+    start = F.struct(zero.alias("balance"), no_days.alias("pending"), F.array().cast(out_type).alias("out"))
 
     def step(acc, day):
-        balance = acc["balance"] + F.coalesce(day["day_cents"], F.lit(0).cast("bigint"))
-        payment = F.struct(day["download_day"].alias("settle_date"), balance.alias("credit_cents"))
+        today = day["download_day"]
+        balance = acc["balance"] + F.coalesce(day["day_cents"], zero)
+        pending = F.array_append(acc["pending"], today)
+        paid = F.transform(
+            pending,
+            lambda d: F.struct(
+                d.alias("download_day"),
+                today.alias("settle_date"),
+                F.when(d == today, balance).alias("credit_cents"),
+            ),
+        )
         return F.when(
             balance > F.col("min_cents"),
-            F.struct(F.lit(0).cast("bigint").alias("balance"), F.array_append(acc["paid"], payment).alias("paid")),
-        ).otherwise(F.struct(balance.alias("balance"), acc["paid"].alias("paid")))
+            F.struct(zero.alias("balance"), no_days.alias("pending"), F.concat(acc["out"], paid).alias("out")),
+        ).otherwise(F.struct(balance.alias("balance"), pending.alias("pending"), acc["out"].alias("out")))
 
     folded = per_merchant.select("merchant_id", F.aggregate("days", start, step).alias("state"))
-    return folded.select("merchant_id", F.inline("state.paid"))
-
-
-def pay_days(day_amounts: DataFrame, payments: DataFrame) -> DataFrame:
-    """For each merchant and download day, the first payment day on or after it (NULL when
-    the balance is still held at the end). A payment always falls on a day that has
-    downloads, so a following-rows minimum over the merchant's days finds it."""
-    marked = day_amounts.select("merchant_id", "download_day").join(
-        payments.select("merchant_id", F.col("settle_date").alias("download_day"), F.col("settle_date").alias("_paid_on")),
-        ["merchant_id", "download_day"],
-        "left",
+    held = F.transform(
+        "state.pending",
+        lambda d: F.struct(
+            d.alias("download_day"),
+            F.lit(None).cast("date").alias("settle_date"),
+            F.lit(None).cast("bigint").alias("credit_cents"),
+        ),
     )
-    following = Window.partitionBy("merchant_id").orderBy("download_day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return marked.select("merchant_id", "download_day", F.min("_paid_on").over(following).alias("settle_date"))
+    return folded.select("merchant_id", F.inline(F.concat("state.out", held)))
 
 
 def period_days(first: DataFrame) -> DataFrame:
@@ -114,15 +128,15 @@ def settle_period(tables: Tables, first: DataFrame | None = None) -> SettledPeri
 
     ``first`` (first versions with ``download_day``) is derived from the feed unless given,
     for instance as staged rows read back from the store. The first versions, the
-    per-merchant day totals, the payments and the numbered credits each feed several
+    merchant days with their pay dates and the numbered credits each feed several
     results, so each is computed once and materialized (see ``session.materialized``); the
-    last three hold one row per merchant and day at most.
+    last two hold one row per merchant and day at most.
     """
     if first is None:
         first = materialized(with_download_day(first_versions(tables.feed), earliest_download_day(tables.feed)))
     attributed = attribute_merchants(first, tables.terminals, tables.merchants)
-    amounts = materialized(merchant_day_amounts(attributed))
-    payments = materialized(carry_forward(amounts, tables.params))
+    paid_days = materialized(carry_forward(merchant_day_amounts(attributed), tables.params))
+    payments = paid_days.filter(F.col("credit_cents").isNotNull()).select("merchant_id", "settle_date", "credit_cents")
     details = unique_merchants(tables.merchants)
     payable = payments.join(details, "merchant_id").select(
         "merchant_id", "title", "bsb", "account", F.col("credit_cents").alias("total_cents"), "settle_date"
@@ -131,7 +145,7 @@ def settle_period(tables: Tables, first: DataFrame | None = None) -> SettledPeri
     credits = credit_entries(numbered)
     days = period_days(first)
     debits = balancing_debits(credits, tables.organisation, days)
-    refs = pay_days(amounts, payments).join(
+    refs = paid_days.select("merchant_id", "download_day", "settle_date").join(
         numbered.select("merchant_id", "settle_date", "lodgement_ref"), ["merchant_id", "settle_date"]
     )
     stamps = attributed.select("txn_nr", "merchant_id", "download_day").join(refs, ["merchant_id", "download_day"]).select(
