@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock timestamps are stored without a zone, so the
 # session zone is pinned; adaptive execution re-plans joins and skewed partitions at run time.
@@ -36,21 +36,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at storage every executor can reach. Only a local
-    session without the setting gets a folder of its own, which is then registered.
+    On a cluster this setting must point at storage every executor can reach. Only a
+    single-process local session without the setting gets a folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="cardsettle-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        root = tempfile.mkdtemp(prefix="cardsettle-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
@@ -58,7 +55,7 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/cardsettle/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialized(df):
+def materialized(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several branches of a plan: Spark would
@@ -68,3 +65,14 @@ def materialized(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint folder and read it back.
+
+    Like ``materialized`` it cuts the lineage, but later readers fetch only the columns they
+    use and the planner knows the table's size, so it broadcasts it only while it is small.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
