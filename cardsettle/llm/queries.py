@@ -6,10 +6,10 @@ but the table's name, the standard parameters and digests of long results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsettle.llm import decontaminate, quality, simhash, token_counts, token_shards
+from cardsettle.llm import decontaminate, mixing, quality, secrets, simhash, token_counts, token_shards, warc
 from cardsettle.session import work_dir
 
 
@@ -36,6 +36,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is to occur so that the languages reach their target shares."""
+    return mixing.document_rates(_table(spark, folder, "documents"), _table(spark, folder, "labels"), domain="lang")
+
+
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents by encoded length, with the corpus total at every context limit."""
     return token_counts.length_histogram(_table(spark, folder, "documents"))
@@ -46,3 +51,34 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "token-shards")
     token_shards.write_shards(_table(spark, folder, "documents"), path)
     return token_shards.shard_index(spark, path)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back, and describe every record found."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    revisit = F.col("record_type") == "revisit"
+    return warc.read_archives(spark, path).select(
+        warc.page_number("record_id").alias("page_id"),
+        F.when(revisit, F.col("payload_length")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.substring_index("payload_digest", ":", -1)).otherwise(F.sha1("payload")).alias("payload_digest"),
+        "record_type",
+        warc.page_number("refers_to").alias("refers_to"),
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in every document."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+
+    def places(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(places(F.filter("findings", lambda x: x["kind"] != "model")), 256).alias("base_sha256"),
+        places(F.col("findings")).alias("spans"),
+    )
