@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsettle.llm import decontaminate, mixing, quality, secrets, simhash, token_counts, token_shards, warc
+from cardsettle.llm import decontaminate, mixing, quality, secrets, simhash, token_counts, token_shards, toxicity, warc
 from cardsettle.session import work_dir
 
 
@@ -82,3 +82,11 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(places(F.filter("findings", lambda x: x["kind"] != "model")), 256).alias("base_sha256"),
         places(F.col("findings")).alias("spans"),
     )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
+    scored = toxicity.toxicity(_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
