@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsettle.llm import decontaminate, mixing, quality, secrets, simhash, token_counts, token_shards, toxicity, warc
+from cardsettle.llm import decontaminate, mixing, quality, repeats, secrets, simhash, token_counts, token_shards, toxicity, warc
 from cardsettle.session import work_dir
 
 
@@ -90,3 +90,12 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", "toxic")
     scored = toxicity.toxicity(_table(spark, folder, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of 400 bytes that occur twice."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return repeats.without_repeats(_table(spark, folder, "documents"), length=400).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
