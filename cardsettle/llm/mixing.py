@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsettle.llm.text import whole_rows, words_of
+from cardsettle.llm.text import repeated_rows, whole_rows, words_of
 from cardsettle.session import stored
 
 #: Words fall into this many classes by hash, and the classifier counts words per class.
@@ -170,7 +170,4 @@ def mixed(
     fit(profiles, mix, targets)
     # The shares are computed again from each text, which is cheaper than joining them to it.
     rated = with_shares(whole_rows(docs), F.col("row.text"), mix).select("row", rate(mix).alias("rate"))
-    # A filter on the number of copies would be pushed below all steps and repeat their work;
-    # one on the exploded value is not.
-    copies = F.array_repeat(F.lit(1), _copies(F.col("row.doc_id")))
-    return rated.select("row", F.explode_outer(copies).alias("copy")).filter("copy is not null").select("row.*")
+    return repeated_rows(rated, _copies(F.col("row.doc_id")))

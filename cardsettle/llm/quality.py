@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsettle.llm.text import whole_rows, words_of
+from cardsettle.llm.text import repeated_rows, whole_rows, words_of
 
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
@@ -141,4 +141,4 @@ def assess(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged."""
     rows = with_measures(whole_rows(docs), F.col("row.text"))
-    return rows.filter(~base_failed() & passes(rules)).select("row.*")
+    return repeated_rows(rows, (~base_failed() & passes(rules)).cast("int"))

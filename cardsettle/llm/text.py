@@ -21,3 +21,12 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     ``select("row.*")`` restores the table.
     """
     return docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
+
+
+def repeated_rows(rows: DataFrame, copies: Column) -> DataFrame:
+    """Column ``row`` of ``rows``, unpacked, each as often as ``copies`` says; 0 drops it.
+
+    A plain filter would be pushed below the steps that compute its condition and repeat their
+    work for every use. One on an exploded value stays where it is.
+    """
+    return rows.select("row", F.explode_outer(F.array_repeat(F.lit(1), copies)).alias("copy")).filter("copy is not null").select("row.*")
