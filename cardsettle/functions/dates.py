@@ -30,9 +30,19 @@ def week_of(ts: Column | str) -> Column:
     return F.date_sub(d, (F.dayofweek(d) + 5) % 7)
 
 
+def wall_clock(at: dt.datetime) -> Column:
+    """``at`` as a ``timestamp_ntz`` literal. A plain literal would depend on the session's time zone."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def day_start(d: dt.date) -> Column:
     """Midnight at the start of ``d`` as a ``timestamp_ntz`` literal."""
-    return F.lit(dt.datetime(d.year, d.month, d.day))
+    return wall_clock(dt.datetime(d.year, d.month, d.day))
+
+
+def hour_start(ts: str) -> Column:
+    """The start of the clock hour of a wall-clock timestamp, also in hours that clocks skip or repeat."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def compact_date(d: Column) -> Column:

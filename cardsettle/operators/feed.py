@@ -94,10 +94,14 @@ def new_transactions(feed: DataFrame, d: dt.date) -> DataFrame:
 
 
 def ingest_batch(feed: DataFrame, staged_keys: DataFrame, d: dt.date) -> DataFrame:
-    """The rows one day's ingest appends: first versions of the numbers first downloaded on
-    ``d``, exact repeats collapsed, numbers already in ``staged_keys`` left out, unsettled."""
-    batch = first_versions(downloaded_on(feed, d), what="day's")
-    fresh = batch.join(staged_keys.select("txn_nr"), "txn_nr", "left_anti")
+    """The rows one day's ingest appends: first versions of all numbers visible on ``d`` that are
+    not in ``staged_keys``, however old, exact repeats collapsed, unsettled.
+
+    So a day without a run, or a row that arrives without a download time, is caught up by
+    the next run.
+    """
+    # A null number matches nothing, stays in the batch and fails there.
+    fresh = first_versions(visible_on(feed, d).join(staged_keys.select("txn_nr"), "txn_nr", "left_anti"), what="day's")
     return fresh.select(*FEED_COLUMNS, F.lit(None).cast("string").alias("lodgement_ref"))
 
 

@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsettle.functions.dates import month_of
+from cardsettle.functions.dates import month_of, wall_clock
 from cardsettle.operators.sequence import count_following, micros, with_previous
 
 ARITHMETIC = "arithmetic"
@@ -73,11 +73,15 @@ def card_velocity(first: DataFrame, span_minutes: int = 10, threshold: int = 6)
 def card_balance_as_of(first: DataFrame, at: dt.datetime) -> DataFrame:
     """Each card's last known balance before ``at``: its latest transaction by time, ties to
     the larger ``txn_nr``. One aggregation with partial aggregation per card."""
-    rows = first.filter(F.col("card_id").isNotNull() & F.col("txn_ts").isNotNull() & (F.col("txn_ts") < F.lit(at)))
+    rows = first.filter(F.col("card_id").isNotNull() & F.col("txn_ts").isNotNull() & (F.col("txn_ts") < wall_clock(at)))
     last = rows.groupBy("card_id").agg(F.max_by(F.struct("txn_nr", "txn_ts", "new_cents"), F.struct("txn_ts", "txn_nr")).alias("r"))
     return last.select("card_id", "r.txn_nr", "r.txn_ts", F.col("r.new_cents").alias("balance_cents"))
 
 
+#: Each card and terminal is judged as if it had also had this many usual payments.
+PRIOR_ROWS = 5
+
+
 def anomaly_scores(first: DataFrame, terminals: DataFrame) -> DataFrame:
     """Score every transaction for review.
 
@@ -85,15 +89,26 @@ def anomaly_scores(first: DataFrame, terminals: DataFrame) -> DataFrame:
     terminal, and how often each hour of day is used at the terminal's type. A payment
     scores high when its amount is far from what the card and the terminal usually see,
     when it falls in an hour its terminal type rarely sees, or when it breaks the card's
-    balance arithmetic. ``score`` is in [0, 1).
+    balance arithmetic. Cards and terminals with few payments are judged mostly by what is
+    usual overall. ``score`` is in [0, 1); an unknown amount adds nothing to it.
     """
     from cardsettle.operators.dimensions import normalised_type, unique_terminals
 
     rows = first.select("txn_nr", "card_id", "terminal_id", "txn_ts", "old_cents", "amount_cents", "new_cents")
 
+    amount = F.col("amount_cents").cast("double")
+    overall = rows.agg(F.avg(amount).alias("all_mean"), F.avg(amount * amount).alias("all_square"))
+
     def stats(key: str, prefix: str) -> DataFrame:
-        return rows.filter(F.col(key).isNotNull() & F.col("amount_cents").isNotNull()).groupBy(key).agg(
-            F.avg("amount_cents").alias(f"{prefix}_mean"), F.stddev_pop("amount_cents").alias(f"{prefix}_sd"), F.count(F.lit(1)).alias(f"{prefix}_n")
+        """Mean and deviation of a key's amounts together with ``PRIOR_ROWS`` usual ones."""
+        sums = rows.filter(F.col(key).isNotNull() & F.col("amount_cents").isNotNull()).groupBy(key).agg(
+            F.sum(amount).alias("s"), F.sum(amount * amount).alias("q"), F.count(F.lit(1)).alias("n")
+        )
+        n = F.col("n") + PRIOR_ROWS
+        mean = (F.col("s") + PRIOR_ROWS * F.col("all_mean")) / n
+        square = (F.col("q") + PRIOR_ROWS * F.col("all_square")) / n
+        return sums.crossJoin(F.broadcast(overall)).select(
+            key, mean.alias(f"{prefix}_mean"), F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias(f"{prefix}_sd")
         )
 
     types = unique_terminals(terminals).select("terminal_id", normalised_type(F.col("terminal_type")).alias("terminal_type"))
@@ -108,7 +123,7 @@ def anomaly_scores(first: DataFrame, terminals: DataFrame) -> DataFrame:
 
     def z(prefix: str):
         sd = F.col(f"{prefix}_sd")
-        return F.when((F.col(f"{prefix}_n") >= 5) & (sd > 0), F.abs(F.col("amount_cents") - F.col(f"{prefix}_mean")) / sd).otherwise(F.lit(0.0))
+        return F.coalesce(F.when(sd > 0, F.abs(F.col("amount_cents") - F.col(f"{prefix}_mean")) / sd), F.lit(0.0))
 
     broken = (
         F.col("old_cents").isNotNull()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsettle.operators.dimensions import attribute_merchants, unique_merchants
-from cardsettle.operators.feed import earliest_download_day, first_versions, with_download_day
+from cardsettle.operators.feed import earliest_download_day, first_versions, visible_on, with_download_day
 from cardsettle.operators.settle import (
     balancing_debits,
     credit_entries,
@@ -82,9 +82,10 @@ def carry_forward(day_amounts: DataFrame, params: DataFrame) -> DataFrame:
     return folded.select("merchant_id", F.inline(F.concat("state.out", held)))
 
 
-def period_days(first: DataFrame) -> DataFrame:
-    """Every calendar day from the first to the last download day (``settle_date``)."""
-    bounds = first.agg(F.min("download_day").alias("lo"), F.max("download_day").alias("hi"))
+def period_days(first: DataFrame, through: dt.date | None = None) -> DataFrame:
+    """Every calendar day from the first download day to ``through`` or the last one (``settle_date``)."""
+    last = F.max("download_day") if through is None else F.lit(through)
+    bounds = first.agg(F.min("download_day").alias("lo"), last.alias("hi")).filter("lo <= hi")
     return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("settle_date")).filter(
         F.col("settle_date").isNotNull()
     )
@@ -123,8 +124,8 @@ class SettledPeriod:
         return self.staged_on(d).filter(F.col("lodgement_ref").isNull()).select(*FEED_COLUMNS)
 
 
-def settle_period(tables: Tables, first: DataFrame | None = None) -> SettledPeriod:
-    """Settle every day from the first to the last download day in one job.
+def settle_period(tables: Tables, first: DataFrame | None = None, through: dt.date | None = None) -> SettledPeriod:
+    """Settle every day from the first download day to ``through`` (or the last one) in one job.
 
     ``first`` (first versions with ``download_day``) is derived from the feed unless given,
     for instance as staged rows read back from the store. The first versions, the
@@ -133,7 +134,8 @@ def settle_period(tables: Tables, first: DataFrame | None = None) -> SettledPeri
     last two hold one row per merchant and day at most.
     """
     if first is None:
-        first = materialized(with_download_day(first_versions(tables.feed), earliest_download_day(tables.feed)))
+        feed = tables.feed if through is None else visible_on(tables.feed, through)
+        first = materialized(with_download_day(first_versions(feed), earliest_download_day(tables.feed)))
     attributed = attribute_merchants(first, tables.terminals, tables.merchants)
     paid_days = materialized(carry_forward(merchant_day_amounts(attributed), tables.params))
     payments = paid_days.filter(F.col("credit_cents").isNotNull()).select("merchant_id", "settle_date", "credit_cents")
@@ -143,7 +145,7 @@ def settle_period(tables: Tables, first: DataFrame | None = None) -> SettledPeri
     )
     numbered = materialized(number_credits(payable))
     credits = credit_entries(numbered)
-    days = period_days(first)
+    days = period_days(first, through)
     debits = balancing_debits(credits, tables.organisation, days)
     refs = paid_days.select("merchant_id", "download_day", "settle_date").join(
         numbered.select("merchant_id", "settle_date", "lodgement_ref"), ["merchant_id", "settle_date"]

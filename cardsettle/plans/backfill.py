@@ -4,8 +4,9 @@ The first versions of the feed are written as the staged rows of every day, read
 and the whole period is settled from the stored rows by the carry-forward replay
 (``operators.replay``). Entries and stamps of all days are written with one partitioned
 write per table, and the ledger receives a ``started`` and a ``Success`` event per day.
-The events are written last: until then none of the rows is visible, so a backfill that
-stops part way leaves the store as it was.
+As in a daily run, entries without usable bank details and days that do not balance stop
+the job. The events are written after these checks: until then none of the rows is visible,
+so a backfill that stops part way leaves the store as it was.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 
 from cardsettle.operators.feed import earliest_download_day, first_versions, with_download_day
 from cardsettle.operators.replay import settle_period
-from cardsettle.plans.daily import SettlementError, export_bank_files
+from cardsettle.plans.daily import SettlementError, balanced_days, bank_details_checked, export_bank_files
 from cardsettle.schemas import FEED_COLUMNS, SETTLEMENT_COLUMNS
-from cardsettle.sources.store import SUCCESS, SettlementStore
+from cardsettle.sources.store import FAIL, SUCCESS, SettlementStore
 from cardsettle.sources.tables import Tables
 
 
@@ -45,9 +46,11 @@ def run_backfill(tables: Tables, store: SettlementStore, through: dt.date | None
     staged = first.filter(F.col("download_day") <= F.lit(last)).withColumn("business_date", F.col("download_day"))
     store.write_runs(staged.withColumn("run_id", run_of("business_date")), "staged", "txn_nr", base)
     stored = store.read("staged", run_ids)
-    period = settle_period(tables, stored.select(*FEED_COLUMNS, F.col("business_date").alias("download_day")))
-    store.write_runs(period.entries.withColumn("run_id", run_of("settle_date")), "settlements", "lodgement_ref", base)
+    period = settle_period(tables, stored.select(*FEED_COLUMNS, F.col("business_date").alias("download_day")), through=last)
+    store.write_runs(bank_details_checked(period.entries).withColumn("run_id", run_of("settle_date")), "settlements", "lodgement_ref", base)
     store.write_runs(period.stamps.withColumn("run_id", run_of("settle_date")), "lodgements", "txn_nr", base)
+    if balanced_days(store.read("settlements", run_ids), store.read("lodgements", run_ids), stored).count() != n_days:
+        raise SettlementError("the backfill does not balance on every day")
     days = spark.createDataFrame([(bounds.lo + dt.timedelta(days=i),) for i in range(n_days)], "settle_date date")
     now = F.localtimestamp()
     events = days.select(
@@ -62,5 +65,10 @@ def run_backfill(tables: Tables, store: SettlementStore, through: dt.date | None
     ).select("run_id", "business_date", "e.event_seq", now.alias("event_ts"), "e.outcome", "e.remarks")
     store.log_events(events)
     if export:
-        export_bank_files(store, days, file_seq)
+        try:
+            export_bank_files(store, days, file_seq)
+        except Exception:
+            failed = events.filter("event_seq = 2").withColumn("event_seq", F.lit(3))
+            store.log_events(failed.withColumn("outcome", F.lit(FAIL)).withColumn("remarks", F.lit("export")))
+            raise
     return store.read("settlements").select(*SETTLEMENT_COLUMNS)

@@ -66,7 +66,7 @@ def write_banking_summary(store: SettlementStore, d: dt.date, dispatch_date: dt.
     return lines
 
 
-def _bank_details_checked(entries: DataFrame) -> DataFrame:
+def bank_details_checked(entries: DataFrame) -> DataFrame:
     """Refuse entries the bank file could not carry, before anything is committed."""
     bad = (
         ~valid_bsb(F.col("bsb"))
@@ -80,6 +80,19 @@ def _bank_details_checked(entries: DataFrame) -> DataFrame:
     return fail_if(entries, bad, F.concat(F.lit("entry cannot be written to the bank file: "), F.col("lodgement_ref")))
 
 
+def balanced_days(entries: DataFrame, stamps: DataFrame, staged: DataFrame) -> DataFrame:
+    """The settle dates with one debit that equals both the credits and the transactions stamped with them."""
+    stamped = stamps.select("txn_nr", "lodgement_ref").join(staged.select("txn_nr", "amount_cents"), "txn_nr")
+    sums = stamped.groupBy("lodgement_ref").agg(F.sum("amount_cents").alias("stamped"))
+    paid = F.col("credit_cents").isNotNull()
+    days = entries.join(sums, "lodgement_ref", "left").groupBy("settle_date").agg(
+        F.count("debit_cents").alias("n_debits"), F.sum("debit_cents").alias("debit"),
+        F.coalesce(F.sum("credit_cents"), F.lit(0)).alias("credits"),
+        F.count(F.when(paid & ~F.col("credit_cents").eqNullSafe(F.col("stamped")), 1)).alias("n_wrong"),
+    )
+    return days.filter("n_debits = 1 and debit = credits and n_wrong = 0").select("settle_date")
+
+
 @dataclass
 class DailyRun:
     """One run of the daily settlement for ``business_date``; call the steps in order or use
@@ -128,7 +141,7 @@ class DailyRun:
         credits = settle.credit_entries(settle.number_credits(payable.withColumn("settle_date", F.lit(d))))
         days = self.spark.range(1).select(F.lit(d).alias("settle_date"))
         entries = credits.unionByName(settle.balancing_debits(credits, t.organisation, days)).select(*SETTLEMENT_COLUMNS)
-        self.store.write_run(_bank_details_checked(entries), "settlements", d, self.run_id)
+        self.store.write_run(bank_details_checked(entries), "settlements", d, self.run_id)
         written = self.store.read("settlements", [self.run_id])
         stamps = settle.stamp_transactions(unpaid, written)
         self.store.write_run(stamps, "lodgements", d, self.run_id, "txn_nr")
@@ -139,15 +152,8 @@ class DailyRun:
         entries = self.store.read("settlements", [self.run_id])
         stamps = self.store.read("lodgements", [self.run_id])
         staged = self.store.read("staged").unionByName(self.store.read("staged", [self.run_id]))
-        stamped = stamps.join(staged.select("txn_nr", "amount_cents"), "txn_nr").groupBy("lodgement_ref").agg(F.sum("amount_cents").alias("s"))
-        check = entries.join(stamped, "lodgement_ref", "left").agg(
-            F.coalesce(F.sum("credit_cents"), F.lit(0)).alias("credits"),
-            F.coalesce(F.sum("debit_cents"), F.lit(0)).alias("debits"),
-            F.count("debit_cents").alias("n_debits"),
-            F.coalesce(F.sum(F.when(F.col("credit_cents").isNotNull(), F.coalesce(F.col("s"), F.lit(0)))), F.lit(0)).alias("stamped"),
-        ).first()
-        if check.n_debits != 1 or check.credits != check.debits or check.credits != check.stamped:
-            raise SettlementError(f"run {self.run_id} does not balance: {check}")
+        if balanced_days(entries, stamps, staged).count() != 1:
+            raise SettlementError(f"run {self.run_id} does not balance")
         self._log(SUCCESS, "Completed")
 
     def export(self, file_seq: int = 1, out_dir: str | None = None) -> list[str]:

@@ -26,7 +26,7 @@ RE_EXPORT_DATE = dt.date(2024, 1, 20)
 
 def _day_state(spark: SparkSession, sf_dir: str, d: dt.date):
     tables = load_tables(spark, sf_dir)
-    period = settle_period(tables)
+    period = settle_period(tables, through=d)
     unpaid = dimensions.attribute_merchants(period.unsettled_on(d), tables.terminals, tables.merchants)
     return tables, period, unpaid
 
@@ -64,12 +64,12 @@ def ingest_new_transactions(spark: SparkSession, sf_dir: str, d: dt.date = BUSIN
 
 def stage_transactions(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """The staged table after the ingest of ``d``, with the stamps of earlier days."""
-    return settle_period(load_tables(spark, sf_dir)).staged_on(d)
+    return settle_period(load_tables(spark, sf_dir), through=d).staged_on(d)
 
 
 def unsettled_transactions(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """Staged transactions with no lodgement reference when ``d`` is settled."""
-    return settle_period(load_tables(spark, sf_dir)).unsettled_on(d)
+    return settle_period(load_tables(spark, sf_dir), through=d).unsettled_on(d)
 
 
 def resent_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def transaction_lodgements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def settlements_on_date(spark: SparkSession, sf_dir: str, d: dt.date = RE_EXPORT_DATE) -> DataFrame:
     """Entries of one settle date, from settling every day of the period."""
-    return settle.settlements_on_date(settle_period(load_tables(spark, sf_dir)).entries, d)
+    return settle.settlements_on_date(settle_period(load_tables(spark, sf_dir), through=d).entries, d)
 
 
 # --- persistent jobs over a fresh store --------------------------------------------------
@@ -618,7 +618,7 @@ def approx_amount_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_heavy_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
     from cardsettle.operators import approx
 
-    return approx.approx_heavy_cards(_first(spark, sf_dir)[1])
+    return approx.heavy_cards(_first(spark, sf_dir)[1])
 
 
 def audit_sample(spark: SparkSession, sf_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

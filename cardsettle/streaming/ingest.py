@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsettle.functions.dates import hour_start
 from cardsettle.operators.dimensions import owners
 from cardsettle.operators.fraud import arithmetic_breaks
 from cardsettle.operators.sequence import count_following, micros
@@ -102,7 +103,7 @@ class FeedStream:
         new = self._read("staged", FEED_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ")).filter(F.col("batch") == batch_id).select(*FEED_COLUMNS)
 
         hourly = new.filter(F.col("terminal_id").isNotNull() & F.col("txn_ts").isNotNull()).groupBy(
-            "terminal_id", F.date_trunc("hour", F.col("txn_ts")).cast("timestamp_ntz").alias("window_start")
+            "terminal_id", hour_start("txn_ts").alias("window_start")
         ).agg(F.count(F.lit(1)).alias("n_txns"), F.sum("amount_cents").alias("amount_cents"))
         self._write(hourly, "hourly", batch_id)
 
