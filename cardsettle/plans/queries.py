@@ -142,6 +142,14 @@ def held_balances(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE)
     return settle.held_balances(settle.merchant_totals(unpaid), tables.params)
 
 
+def merchant_payout_forecast(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
+    """Per merchant, the balance held after ``d`` and the day its next payment is expected."""
+    from cardsettle.operators.forecast import payout_forecast
+
+    tables = load_tables(spark, sf_dir)
+    return payout_forecast(settle_period(tables, through=d), tables.merchants, tables.params, d)
+
+
 def assign_lodgement_refs(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """The day's paid merchants with their lodgement references."""
     _, _, numbered = _numbered(spark, sf_dir, d)

@@ -8,6 +8,8 @@ import pytest
 
 from cardsettle.functions.dates import hour_start
 from cardsettle.operators import feed, fraud
+from cardsettle.operators.forecast import payout_forecast
+from cardsettle.operators.replay import settle_period
 from cardsettle.plans.backfill import run_backfill
 from cardsettle.plans.daily import run_daily_settlement
 from cardsettle.sources.store import SettlementStore
@@ -63,3 +65,14 @@ def test_every_transaction_gets_a_score(spark):
     scores = {r.txn_nr: r.score for r in fraud.anomaly_scores(spark.createDataFrame(rows, schema), terminals).collect()}
     assert len(scores) == 43 and all(0 <= s < 1 for s in scores.values())
     assert scores[91] > max(scores[k] for k in range(40)) and scores[92] > scores[0]
+
+
+def test_payout_forecast(spark, tmp_path):
+    tables = load_tables(spark, write_tables(spark, str(tmp_path / "tables"), **GOLDEN))
+    rows = payout_forecast(settle_period(tables, through=DAY1), tables.merchants, tables.params, DAY1).collect()
+    assert {r.merchant_id: (r.held_cents, r.recent_cents, r.expected_date) for r in rows} == {
+        1: (0, 2500, dt.date(2024, 2, 7)),
+        2: (2000, 2000, dt.date(2024, 1, 16)),
+        3: (0, 4050, dt.date(2024, 1, 29)),
+        4: (0, 0, None),
+    }
