@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,16 +48,30 @@ def training_slot(index: np.ndarray, n: int, seed: int) -> np.ndarray:
     return slot.astype(np.int64)
 
 
-def packed_sequences(docs: DataFrame, length: int, vocabulary: str | None = None) -> DataFrame:
+def common_tokens(docs: DataFrame, shared: Broadcast, max_bytes: int = 110_000) -> bytes:
+    """Up to ``max_bytes`` of tokens from a few documents, as a dictionary for compressing others.
+
+    It only makes what is stored and shuffled smaller, whichever documents it comes from.
+    """
+    few = docs.select(F.substring("text", 1, max_bytes).alias("text")).filter("text is not null").limit(200).collect()
+    tokens = [encoder(shared).encode_to_numpy(row.text, disallowed_special=()).astype(np.uint16).tobytes() for row in few]
+    return b"".join(tokens)[:max_bytes]
+
+
+def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(content.ljust(8, b"\0"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def packed_sequences(docs: DataFrame, length: int, shared: Broadcast, common: Broadcast) -> DataFrame:
     """``part, place, n_tokens, data``: sequences of ``length`` tokens, compressed.
 
     Each document ends with the end-of-text id; one sequence per task is padded with it.
     Null and empty texts give no tokens.
     """
-    shared = share_vocabulary(docs.sparkSession.sparkContext, vocabulary)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, squeeze = encoder(shared).encode_to_numpy, zstandard.ZstdCompressor(level=3).compress
+        encode = encoder(shared).encode_to_numpy
+        squeeze = zstandard.ZstdCompressor(level=9, dict_data=_dictionary(common.value)).compress
         rest, place = np.array([], np.uint16), 0
 
         def rows(tokens: np.ndarray, sizes: list[int]) -> pd.DataFrame:
@@ -90,14 +105,16 @@ def write_shards(
     records.
     """
     spark = docs.sparkSession
-    sequences = stored(packed_sequences(docs, length, vocabulary), "token-sequences")
+    shared = share_vocabulary(spark.sparkContext, vocabulary)
+    common = spark.sparkContext.broadcast(common_tokens(docs, shared))
+    sequences = stored(packed_sequences(docs, length, shared, common), "token-sequences")
     per_part = sequences.groupBy("part").agg(F.count("*").alias("n"))
     # One row per task of the step above.
     first = per_part.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("first"))
     total = sequences.count()
     slot = F.pandas_udf(lambda index: pd.Series(training_slot(index.to_numpy(), total, seed)), "long")
     unpack = F.pandas_udf(
-        lambda data: data.map(zstandard.ZstdDecompressor().decompress), "binary"
+        lambda data: data.map(zstandard.ZstdDecompressor(dict_data=_dictionary(common.value)).decompress), "binary"
     )
     shards = max(1, -(-total // records_per_shard))
     placed = sequences.join(F.broadcast(first), "part").select(slot(F.col("first") + F.col("place")).alias("slot"), "data")
