@@ -10,8 +10,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsettle.functions.dates import month_of, wall_clock
+from cardsettle.functions.dates import day_of, month_of, wall_clock
+from cardsettle.operators.components import connected_components
 from cardsettle.operators.sequence import count_following, micros, with_previous
+from cardsettle.session import stored
 
 ARITHMETIC = "arithmetic"
 CONTINUITY = "continuity"
@@ -78,6 +80,47 @@ def card_balance_as_of(first: DataFrame, at: dt.datetime) -> DataFrame:
     return last.select("card_id", "r.txn_nr", "r.txn_ts", F.col("r.new_cents").alias("balance_cents"))
 
 
+def card_float_daily(first: DataFrame) -> DataFrame:
+    """``day, n_cards, float_cents``: cards in use so far and the money on them at each day's end.
+
+    Each card is first reduced to its last balance per day of use, so both the step to its
+    next balance and the running sums over days see a few rows only, however busy a card is.
+    A null balance counts as no money; days without transactions keep the last day's values.
+    """
+    rows = first.filter("card_id is not null and txn_ts is not null").select("card_id", "txn_ts", "txn_nr", "new_cents", day_of("txn_ts").alias("day"))
+    ends = rows.groupBy("card_id", "day").agg(F.max(F.struct("txn_ts", "txn_nr", "new_cents")).alias("last"))
+    ends = ends.select("card_id", "day", F.coalesce("last.new_cents", F.lit(0)).alias("balance"))
+    before = F.lag("balance").over(Window.partitionBy("card_id").orderBy("day"))
+    changes = ends.select("day", before.isNull().cast("int").alias("new_card"), (F.col("balance") - F.coalesce(before, F.lit(0))).alias("change"))
+    per_day = changes.groupBy("day").agg(F.sum("new_card").alias("new_cards"), F.sum("change").alias("change"))
+    bounds = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).filter("lo is not null")
+    calendar = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per day
+    return calendar.join(per_day, "day", "left").select(
+        "day", F.sum("new_cards").over(so_far).alias("n_cards"), F.sum("change").over(so_far).alias("float_cents")
+    )
+
+
+def fraud_cases(first: DataFrame) -> DataFrame:
+    """Transactions with broken balance arithmetic, grouped into cases that share cards or terminals.
+
+    ``txn_nr, case_id, card_id, terminal_id, difference_cents``. Each transaction links to the
+    smallest number on its card and at its terminal, which joins the same ones as all pairs
+    would; a case is what these links connect, named by its smallest number.
+    """
+    broken = stored(arithmetic_breaks(first).select("txn_nr", "card_id", "terminal_id", "expected_cents", "new_cents"), "balance-breaks")
+
+    def links(key: str) -> DataFrame:
+        least = broken.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("txn_nr").alias("b"))
+        return broken.join(least, key).select(F.col("txn_nr").alias("a"), "b")
+
+    cases = connected_components(links("card_id").union(links("terminal_id")))
+    return broken.join(cases, broken["txn_nr"] == cases["node"], "left").select(
+        "txn_nr", F.coalesce("root", "txn_nr").alias("case_id"), "card_id", "terminal_id",
+        (F.col("new_cents") - F.col("expected_cents")).alias("difference_cents"),
+    )
+
+
 #: Each card and terminal is judged as if it had also had this many usual payments.
 PRIOR_ROWS = 5
 
@@ -181,6 +224,24 @@ r AS (
          row_number() OVER (PARTITION BY card_id ORDER BY txn_ts DESC, txn_nr DESC) AS k
   FROM first_versions WHERE card_id IS NOT NULL AND txn_ts < TIMESTAMP '2024-02-15 00:00:00')
 SELECT card_id, txn_nr, txn_ts, new_cents AS balance_cents FROM r WHERE k = 1""",
+        "float": f"""WITH {FIRST_VERSIONS_CTES},
+used AS (SELECT * FROM first_versions WHERE card_id IS NOT NULL AND txn_ts IS NOT NULL),
+days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(txn_ts AS DATE)), max(CAST(txn_ts AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day FROM used),
+balances AS (
+  SELECT d.day, u.card_id, u.new_cents FROM days d JOIN used u ON CAST(u.txn_ts AS DATE) <= d.day
+  QUALIFY row_number() OVER (PARTITION BY d.day, u.card_id ORDER BY u.txn_ts DESC, u.txn_nr DESC) = 1)
+SELECT day, count(*) AS n_cards, CAST(coalesce(sum(new_cents), 0) AS BIGINT) AS float_cents FROM balances GROUP BY day""",
+        "cases": f"""WITH RECURSIVE {FIRST_VERSIONS_CTES},
+broken AS (SELECT * FROM first_versions WHERE new_cents <> old_cents - amount_cents),
+reached AS (
+  SELECT txn_nr, txn_nr AS other FROM broken
+  UNION
+  SELECT r.txn_nr, b.txn_nr FROM reached r JOIN broken a ON a.txn_nr = r.other
+  JOIN broken b ON b.card_id = a.card_id OR b.terminal_id = a.terminal_id)
+SELECT b.txn_nr, min(r.other) AS case_id, b.card_id, b.terminal_id,
+       b.new_cents - (b.old_cents - b.amount_cents) AS difference_cents
+FROM broken b JOIN reached r ON r.txn_nr = b.txn_nr GROUP BY ALL""",
         "velocity": f"""WITH {FIRST_VERSIONS_CTES},
 c AS (
   SELECT txn_nr, card_id, txn_ts,
@@ -195,6 +256,8 @@ FROM first_versions WHERE new_cents <> old_cents - amount_cents""",
 
 
 _FRAUD_SQL = _fraud_sql()
+CARD_FLOAT_DAILY_SQL = _FRAUD_SQL["float"]
+FRAUD_CASES_SQL = _FRAUD_SQL["cases"]
 FRAUD_REPORT_SQL = _FRAUD_SQL["report"]
 INFERRED_TOPUPS_SQL = _FRAUD_SQL["topups"]
 DOUBLE_TAPS_SQL = _FRAUD_SQL["taps"]

@@ -16,8 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsettle.operators.dimensions import attribute_merchants, unique_merchants
-from cardsettle.operators.feed import earliest_download_day, first_versions, visible_on, with_download_day
+from cardsettle.operators.dimensions import ATTRIBUTED_CTE, attribute_merchants, unique_merchants
+from cardsettle.operators.feed import FIRST_VERSIONS_CTES, earliest_download_day, first_versions, visible_on, with_download_day
 from cardsettle.operators.settle import (
     balancing_debits,
     credit_entries,
@@ -124,9 +124,13 @@ class SettledPeriod:
         return self.staged_on(d).filter(F.col("lodgement_ref").isNull()).select(*FEED_COLUMNS)
 
 
-def settle_period(tables: Tables, first: DataFrame | None = None, through: dt.date | None = None) -> SettledPeriod:
+def settle_period(
+    tables: Tables, first: DataFrame | None = None, through: dt.date | None = None, days: DataFrame | None = None
+) -> SettledPeriod:
     """Settle every day from the first download day to ``through`` (or the last one) in one job.
 
+    ``days`` (``settle_date``) names the days with a debit if they are not all of the calendar's.
+
     ``first`` (first versions with ``download_day``) is derived from the feed unless given,
     for instance as staged rows read back from the store. The first versions, the
     merchant days with their pay dates and the numbered credits each feed several
@@ -145,7 +149,7 @@ def settle_period(tables: Tables, first: DataFrame | None = None, through: dt.da
     )
     numbered = materialized(number_credits(payable))
     credits = credit_entries(numbered)
-    days = period_days(first, through)
+    days = period_days(first, through) if days is None else days
     debits = balancing_debits(credits, tables.organisation, days)
     refs = paid_days.select("merchant_id", "download_day", "settle_date").join(
         numbered.select("merchant_id", "settle_date", "lodgement_ref"), ["merchant_id", "settle_date"]
@@ -164,12 +168,15 @@ def transaction_lodgements(period: SettledPeriod) -> DataFrame:
 # Reference SQL (DuckDB) for settling the period: the carry-forward rule as a recursive
 # query over each merchant's download days, then numbering, debits and stamps. It is an
 # independent statement of the rule used to check the fold above.
-def _period_ctes() -> str:
-    from cardsettle.operators.dimensions import ATTRIBUTED_CTE
-    from cardsettle.operators.feed import FIRST_VERSIONS_CTES
+CALENDAR_DAYS_CTE = """
+period_days AS (
+  SELECT CAST(unnest(generate_series(min(download_day), max(download_day), INTERVAL 1 DAY)) AS DATE) AS settle_date
+  FROM first_days)"""
+
 
+def _period_ctes(first: str = FIRST_VERSIONS_CTES, attributed: str = ATTRIBUTED_CTE, days: str = CALENDAR_DAYS_CTE) -> str:
     return f"""
-{FIRST_VERSIONS_CTES}, {ATTRIBUTED_CTE},
+{first}, {attributed},
 minimum AS (
   SELECT CAST(CAST(param_value AS DECIMAL(20, 2)) * 100 AS BIGINT) AS min_cents
   FROM settle_params WHERE param_id = 'DMIN'),
@@ -191,9 +198,7 @@ numbered AS (
   SELECT p.*, strftime(p.settle_date, '%Y%m%d')
            || lpad(CAST(row_number() OVER (PARTITION BY p.settle_date ORDER BY p.merchant_id) AS VARCHAR), 7, '0') AS lodgement_ref
   FROM payments p),
-period_days AS (
-  SELECT CAST(unnest(generate_series(min(download_day), max(download_day), INTERVAL 1 DAY)) AS DATE) AS settle_date
-  FROM first_days),
+{days},
 credits AS (
   SELECT n.lodgement_ref, 1 AS record_type, m.bsb, m.account, 50 AS txn_code, n.credit_cents,
          CAST(NULL AS BIGINT) AS debit_cents, n.credit_cents AS total_cents, n.merchant_id,
@@ -253,10 +258,10 @@ day_debit AS (
 day_entries AS (SELECT * FROM day_credits UNION ALL SELECT * FROM day_debit)"""
 
 
-def period_sql(select: str) -> str:
+def period_sql(select: str, **ctes: str) -> str:
     """A query over the settled period's CTEs (``first_days``, ``attributed``, ``payments``,
-    ``numbered``, ``entries``, ``stamps``, ...)."""
-    return f"WITH RECURSIVE {_period_ctes()}\n{select}"
+    ``numbered``, ``entries``, ``stamps``, ...); ``ctes`` replace the first versions, owners or days."""
+    return f"WITH RECURSIVE {_period_ctes(**ctes)}\n{select}"
 
 
 def day_sql(select: str, d: str = "2024-02-15") -> str:
@@ -273,6 +278,16 @@ FEED_COLS = "txn_nr, download_ts, terminal_id, card_id, txn_ts, old_cents, amoun
 
 SETTLEMENT_REPLAY_SQL = period_sql("SELECT merchant_id, settle_date, credit_cents FROM payments")
 BACKFILL_SETTLEMENTS_SQL = period_sql(f"SELECT {ENTRY_COLUMNS_SQL} FROM entries")
+# Every first version waits for the next day with a successful run.
+CATCH_UP_SETTLEMENT_SQL = period_sql(
+    f"SELECT {ENTRY_COLUMNS_SQL} FROM entries",
+    first=f"""{FIRST_VERSIONS_CTES.replace("first_days AS", "dated AS")},
+run_days AS (SELECT DISTINCT business_date AS run_day FROM run_events WHERE outcome = 'Success'),
+first_days AS (
+  SELECT * REPLACE ((SELECT min(run_day) FROM run_days WHERE run_day >= d.download_day) AS download_day)
+  FROM dated d WHERE d.download_day <= (SELECT max(run_day) FROM run_days))""",
+    days="period_days AS (SELECT run_day AS settle_date FROM run_days)",
+)
 TRANSACTION_LODGEMENTS_SQL = period_sql(
     "SELECT f.txn_nr, s.lodgement_ref, s.settle_date FROM first_days f LEFT JOIN stamps s ON f.txn_nr = s.txn_nr"
 )

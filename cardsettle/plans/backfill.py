@@ -3,7 +3,7 @@
 The first versions of the feed are written as the staged rows of every day, read back,
 and the whole period is settled from the stored rows by the carry-forward replay
 (``operators.replay``). Entries and stamps of all days are written with one partitioned
-write per table, and the ledger receives a ``started`` and a ``Success`` event per day.
+write per table, what is still unpaid is left for the next daily run, and the ledger receives a ``started`` and a ``Success`` event per day.
 As in a daily run, entries without usable bank details and days that do not balance stop
 the job. The events are written after these checks: until then none of the rows is visible,
 so a backfill that stops part way leaves the store as it was.
@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsettle.functions.dates import day_of
 from cardsettle.operators.feed import earliest_download_day, first_versions, with_download_day
 from cardsettle.operators.replay import settle_period
 from cardsettle.plans.daily import SettlementError, balanced_days, bank_details_checked, export_bank_files
@@ -23,35 +25,65 @@ from cardsettle.sources.store import FAIL, SUCCESS, SettlementStore
 from cardsettle.sources.tables import Tables
 
 
-def run_backfill(tables: Tables, store: SettlementStore, through: dt.date | None = None, export: bool = True, file_seq: int = 1):
-    """Settle every download day up to ``through`` (all days by default) into an empty
-    store; returns the committed entries."""
+def _with_run_day(first: DataFrame, start: dt.date, run_days: list[dt.date]) -> DataFrame:
+    """Add ``business_date``, the first of ``run_days`` on or after the download day; later rows drop out."""
+    calendar, day = [], min(start, run_days[0])
+    for run_day in run_days:
+        while day <= run_day:
+            calendar.append((day, run_day))
+            day += dt.timedelta(days=1)
+    days = first.sparkSession.createDataFrame(calendar, "download_day date, business_date date")
+    return first.join(days, "download_day")
+
+
+def run_backfill(
+    tables: Tables,
+    store: SettlementStore,
+    through: dt.date | None = None,
+    export: bool = True,
+    file_seq: int = 1,
+    run_days: list[dt.date] | None = None,
+) -> DataFrame:
+    """Settle every day from the first download to ``through`` (the last download by default)
+    into an empty store; returns the committed entries.
+
+    With ``run_days`` only these days settle: what was downloaded since the run day before
+    waits for the next one, and downloads after the last stay out.
+    """
     spark = store.spark
     if store.committed_run_ids():
         raise SettlementError("backfill needs a store with no settled run")
+    nothing = store.read("settlements").select(*SETTLEMENT_COLUMNS)
+    start = tables.feed.select(F.min(day_of("download_ts"))).first()[0]
+    if start is None or run_days == [] or (through is not None and through < start and run_days is None):
+        return nothing
     first = with_download_day(first_versions(tables.feed), earliest_download_day(tables.feed))
-    bounds = first.agg(F.min("download_day").alias("lo"), F.max("download_day").alias("hi")).first()
-    if bounds.lo is None:
-        return store.read("settlements").select(*SETTLEMENT_COLUMNS)
-    last = bounds.hi if through is None else min(bounds.hi, through)
-    if last < bounds.lo:
-        return store.read("settlements").select(*SETTLEMENT_COLUMNS)
+    if run_days is None:
+        staged, origin = first.withColumn("business_date", F.col("download_day")), start
+        staged = staged if through is None else staged.filter(F.col("business_date") <= F.lit(through))
+    else:
+        run_days = sorted(set(run_days))
+        staged, origin = _with_run_day(first, start, run_days), run_days[0]
     base = store.next_run_id()
-    n_days = (last - bounds.lo).days + 1
-    run_ids = [base + i for i in range(n_days)]
 
-    def run_of(day_col: str):
-        return (F.lit(base) + F.datediff(F.col(day_col), F.lit(bounds.lo))).cast("bigint")
+    def run_of(day_col: str) -> Column:
+        return (F.lit(base) + F.datediff(F.col(day_col), F.lit(origin))).cast("bigint")
 
-    staged = first.filter(F.col("download_day") <= F.lit(last)).withColumn("business_date", F.col("download_day"))
     store.write_runs(staged.withColumn("run_id", run_of("business_date")), "staged", "txn_nr", base)
-    stored = store.read("staged", run_ids)
-    period = settle_period(tables, stored.select(*FEED_COLUMNS, F.col("business_date").alias("download_day")), through=last)
+    stored = store.read_batch("staged", base)
+    if run_days is None:
+        last = through or stored.agg(F.max("business_date")).first()[0]
+        run_days = [start + dt.timedelta(days=i) for i in range((last - start).days + 1)]
+    days = spark.createDataFrame([(d,) for d in run_days], "settle_date date")
+    period = settle_period(tables, stored.select(*FEED_COLUMNS, F.col("business_date").alias("download_day")), days=days)
     store.write_runs(bank_details_checked(period.entries).withColumn("run_id", run_of("settle_date")), "settlements", "lodgement_ref", base)
     store.write_runs(period.stamps.withColumn("run_id", run_of("settle_date")), "lodgements", "txn_nr", base)
-    if balanced_days(store.read("settlements", run_ids), store.read("lodgements", run_ids), stored).count() != n_days:
+    stamps = store.read_batch("lodgements", base)
+    if balanced_days(store.read_batch("settlements", base), stamps, stored).count() != len(run_days):
         raise SettlementError("the backfill does not balance on every day")
-    days = spark.createDataFrame([(bounds.lo + dt.timedelta(days=i),) for i in range(n_days)], "settle_date date")
+    last_run = base + (run_days[-1] - origin).days
+    left = stored.select(*FEED_COLUMNS).join(stamps.select("txn_nr"), "txn_nr", "left_anti")
+    store.write_run(left, "carried", run_days[-1], last_run, "txn_nr")
     now = F.localtimestamp()
     events = days.select(
         run_of("settle_date").alias("run_id"),

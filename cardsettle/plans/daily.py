@@ -7,11 +7,12 @@ store (see ``cardsettle.sources.store``):
    only the bank file for ``d`` is rewritten;
 2. start: runs of ``d`` left open by a crash are closed with a ``Fail`` event, and a
    ``started`` event opens the new run;
-3. ingest: the first versions first downloaded on ``d`` whose numbers are not staged yet
-   are written as this run's staged rows and read back;
-4. settle: the unpaid, attributed transactions are totalled per merchant, merchants above
-   the minimum are credited, the operator is debited, and each paid transaction is
-   stamped with its credit's reference; entries and stamps are written for this run;
+3. ingest: the first versions visible on ``d`` whose numbers are not staged yet are written
+   as this run's staged rows and read back;
+4. settle: these and the rows that the last run left unpaid are attributed and totalled per
+   merchant, merchants above the minimum are credited, the operator is debited, and each paid
+   transaction is stamped with its credit's reference; entries, stamps and the rows that are
+   still unpaid are written for this run;
 5. commit: the written rows are checked to balance and the ``Success`` event is logged;
 6. export: the bank file for ``d`` is written from committed entries.
 
@@ -129,30 +130,33 @@ class DailyRun:
         staged = self.store.read("staged")
         batch = ingest_batch(self.tables.feed, staged.select("txn_nr"), self.business_date)
         self.store.write_run(batch, "staged", self.business_date, self.run_id, "txn_nr")
-        return self.store.read("staged", [self.run_id])
+        return self.store.read_batch("staged", self.run_id)
+
+    def _open_rows(self) -> DataFrame:
+        """What this run can pay: the rows carried from the last run and the newly staged ones."""
+        return self.store.carried_rows().unionByName(self.store.read_batch("staged", self.run_id).select(*FEED_COLUMNS))
 
     def settle(self) -> DataFrame:
         self.step = "settle"
         d, t = self.business_date, self.tables
-        staged = self.store.read("staged").select(*FEED_COLUMNS).unionByName(self.store.read("staged", [self.run_id]).select(*FEED_COLUMNS))
-        unpaid = staged.join(self.store.read("lodgements").select("txn_nr"), "txn_nr", "left_anti")
-        unpaid = attribute_merchants(unpaid, t.terminals, t.merchants)
+        unpaid = attribute_merchants(self._open_rows(), t.terminals, t.merchants)
         payable = settle.payable_merchants(settle.merchant_totals(unpaid), t.params)
         credits = settle.credit_entries(settle.number_credits(payable.withColumn("settle_date", F.lit(d))))
         days = self.spark.range(1).select(F.lit(d).alias("settle_date"))
         entries = credits.unionByName(settle.balancing_debits(credits, t.organisation, days)).select(*SETTLEMENT_COLUMNS)
         self.store.write_run(bank_details_checked(entries), "settlements", d, self.run_id)
-        written = self.store.read("settlements", [self.run_id])
+        written = self.store.read_batch("settlements", self.run_id)
         stamps = settle.stamp_transactions(unpaid, written)
         self.store.write_run(stamps, "lodgements", d, self.run_id, "txn_nr")
+        left = self._open_rows().join(self.store.read_batch("lodgements", self.run_id).select("txn_nr"), "txn_nr", "left_anti")
+        self.store.write_run(left, "carried", d, self.run_id, "txn_nr")
         return written
 
     def commit(self) -> None:
         self.step = "commit"
-        entries = self.store.read("settlements", [self.run_id])
-        stamps = self.store.read("lodgements", [self.run_id])
-        staged = self.store.read("staged").unionByName(self.store.read("staged", [self.run_id]))
-        if balanced_days(entries, stamps, staged).count() != 1:
+        entries = self.store.read_batch("settlements", self.run_id)
+        stamps = self.store.read_batch("lodgements", self.run_id)
+        if balanced_days(entries, stamps, self._open_rows()).count() != 1:
             raise SettlementError(f"run {self.run_id} does not balance")
         self._log(SUCCESS, "Completed")
 

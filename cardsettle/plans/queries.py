@@ -202,6 +202,17 @@ def settlements_on_date(spark: SparkSession, sf_dir: str, d: dt.date = RE_EXPORT
     return settle.settlements_on_date(settle_period(load_tables(spark, sf_dir), through=d).entries, d)
 
 
+def terminal_ownership_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each terminal earned in every payment, paid to its owner on the day of use."""
+    from cardsettle.operators.ownership import settle_by_owner
+    from cardsettle.schemas import OWNERS_SCHEMA
+    from cardsettle.sources.tables import read_with_schema
+
+    t = load_tables(spark, sf_dir)
+    owners = read_with_schema(spark, f"{sf_dir.rstrip('/')}/terminal_owners.parquet", OWNERS_SCHEMA)
+    return settle_by_owner(feed.first_versions_with_day(t.feed), owners, t.merchants, t.params)
+
+
 # --- persistent jobs over a fresh store --------------------------------------------------
 
 
@@ -220,6 +231,16 @@ def backfill_settlements(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_backfill(load_tables(spark, sf_dir), _fresh_store(spark, "backfill"))
 
 
+def catch_up_settlement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Settle only on the days with a successful run in ``run_events``, each catching up what was
+    downloaded since the one before; returns the stored entries."""
+    from cardsettle.plans.backfill import run_backfill
+
+    tables = load_tables(spark, sf_dir)
+    days = tables.run_events.filter(F.col("outcome") == "Success").select("business_date").distinct().collect()
+    return run_backfill(tables, _fresh_store(spark, "catch-up"), run_days=[r.business_date for r in days])
+
+
 def _store_settled_before(spark: SparkSession, sf_dir: str, d: dt.date, label: str):
     from cardsettle.plans.backfill import run_backfill
 
@@ -498,6 +519,20 @@ def fraud_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report(_first(spark, sf_dir)[1])
 
 
+def fraud_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Transactions with tampered balances, grouped into cases that share cards or terminals."""
+    from cardsettle.operators.fraud import fraud_cases as cases
+
+    return cases(_first(spark, sf_dir)[1])
+
+
+def card_float_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Money on all cards at the end of each day: what the operator owes to cardholders."""
+    from cardsettle.operators.fraud import card_float_daily as float_by_day
+
+    return float_by_day(_first(spark, sf_dir)[1])
+
+
 def inferred_topups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Money loaded onto cards outside the feed, per card and month."""
     from cardsettle.operators.fraud import inferred_topups as topups
@@ -638,36 +673,36 @@ def audit_sample(spark: SparkSession, sf_dir: str, fraction: float = 0.01, seed:
 # --- streaming ----------------------------------------------------------------------------
 
 
-def _streamed(spark: SparkSession, sf_dir: str, label: str):
+def _streamed(spark: SparkSession, sf_dir: str, *derived: str):
     from cardsettle.session import work_dir
     from cardsettle.streaming.ingest import FeedStream
 
     t = load_tables(spark, sf_dir)
-    stream = FeedStream(spark, work_dir(spark, label))
-    # The glob also picks up later feed files landed beside the first one.
-    return stream.run_available(f"{sf_dir.rstrip('/')}/card_txns*.parquet", t.terminals, t.merchants)
+    stream = FeedStream(spark, work_dir(spark, "stream"), derived)
+    # A stream takes a single file only as a pattern; this one matches no other name.
+    return stream.run_available(f"{sf_dir.rstrip('/')}/card_txns.{{parquet}}", t.terminals, t.merchants)
 
 
 def stream_stage_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage the feed as a stream, each number once; returns the staged table."""
-    return _streamed(spark, sf_dir, "stream-stage").staged()
+    return _streamed(spark, sf_dir).staged()
 
 
 def stream_hourly_terminal_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-terminal counts in one-hour windows of use time, updated as rows stream in."""
-    return _streamed(spark, sf_dir, "stream-hourly").hourly_terminal_counts()
+    return _streamed(spark, sf_dir, "hourly").hourly_terminal_counts()
 
 
 def stream_merchant_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running turnover per merchant, updated as rows stream in."""
-    return _streamed(spark, sf_dir, "stream-turnover").merchant_turnover()
+    return _streamed(spark, sf_dir, "turnover").merchant_turnover()
 
 
 def stream_card_velocity_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cards with six or more payments within ten minutes, updated as rows stream in."""
-    return _streamed(spark, sf_dir, "stream-velocity").velocity_alerts()
+    return _streamed(spark, sf_dir, "velocity").velocity_alerts()
 
 
 def stream_balance_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Payments whose new balance is not old minus amount, alerted as rows stream in."""
-    return _streamed(spark, sf_dir, "stream-breaks").balance_breaks()
+    return _streamed(spark, sf_dir, "breaks").balance_breaks()

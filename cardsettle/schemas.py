@@ -34,6 +34,15 @@ TERMINALS_SCHEMA = T.StructType(
     ]
 )
 
+OWNERS_SCHEMA = T.StructType(
+    [
+        T.StructField("terminal_id", T.LongType()),
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]
+)
+
 MERCHANTS_SCHEMA = T.StructType(
     [
         T.StructField("merchant_id", T.LongType()),

@@ -4,9 +4,9 @@ Parquet files cannot be updated in place, so every table is append-only and ever
 belongs to a run: ``staged`` (with ``business_date``), ``settlements`` and ``lodgements``
 (with ``settle_date``) carry a ``run_id`` column and are written one folder per write,
 ``<table>/batch=<id>``, with rows range-sorted by day so that date filters skip row
-groups. A daily run writes one batch; a backfill writes one batch holding many runs. The
-``run_events``
-ledger records each run's start and outcome. A run becomes visible only when its
+groups. A daily run writes one batch; a backfill writes one batch holding many runs.
+``carried`` holds what each run left unpaid, so that the next run need not look for it in
+all history. The ``run_events`` ledger records each run's start and outcome. A run becomes visible only when its
 ``Success`` event is written, which is the commit point: readers keep rows of committed
 runs only, so a run that stopped part way is invisible and its input is simply staged
 again by the next run. One writer at a time is assumed.
@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardsettle.schemas import FEED_SCHEMA, LODGEMENT_SCHEMA, RUN_EVENTS_SCHEMA, SETTLEMENT_SCHEMA
+from cardsettle.schemas import FEED_COLUMNS, FEED_SCHEMA, LODGEMENT_SCHEMA, RUN_EVENTS_SCHEMA, SETTLEMENT_SCHEMA
 
 SUCCESS = "Success"
 FAIL = "Fail"
 
 _LAYOUT = {
     "staged": (FEED_SCHEMA, "business_date"),
+    "carried": (FEED_SCHEMA, "business_date"),
     "settlements": (SETTLEMENT_SCHEMA, None),
     "lodgements": (LODGEMENT_SCHEMA, "settle_date"),
 }
@@ -108,6 +109,18 @@ class SettlementStore:
         df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
         return df.filter(F.col("run_id").isin(ids)).drop("batch")
 
+    def read_batch(self, table: str, batch: int) -> DataFrame:
+        """The rows of one write of ``table``, committed or not."""
+        schema = T.StructType([f for f in _stored_schema(table).fields if f.name != "batch"])
+        return self.spark.read.schema(schema).parquet(f"{self.path(table)}/batch={batch}")
+
+    def carried_rows(self) -> DataFrame:
+        """The transactions that the last committed run left unpaid; no other folder is read."""
+        last = max(self.committed_run_ids(), default=None)
+        if last is None:
+            return self.spark.createDataFrame([], FEED_SCHEMA)
+        return self.read_batch("carried", last).select(*FEED_COLUMNS)
+
     def _write(self, df: DataFrame, table: str, batch: int, order_by: str) -> None:
         schema, _ = _LAYOUT[table]
         dcol = day_column(table)

@@ -1,54 +1,50 @@
 """Write ordered text files, one per day, with exact file names.
 
-Each day's lines are put in one task and sorted; the task writes the day's file itself
-through Arrow's file system layer (local disk, HDFS, S3, GCS), first under a temporary
-name and then moved into place, so a retried or speculative task leaves one complete
-file. No line passes through the driver; only the written paths come back.
+Spark sorts each day's lines and streams them to a file in a work folder beside the target.
+The finished files are then renamed into place, so readers never see half a file and a
+retried task leaves no trace. Both go through Hadoop's file systems, like every other table,
+so a path means the same place for all executors, with or without a scheme.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
-
-
-def _day_writer(out_dir: str, file_name: Callable[[dt.date], str]):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs
-
-        filesystem, root = fs.FileSystem.from_uri(out_dir) if "://" in out_dir else (fs.LocalFileSystem(), out_dir)
-        filesystem.create_dir(root, recursive=True)
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["settle_date", "line_no"], kind="stable")
-        written = []
-        for day, lines in rows.groupby("settle_date", sort=True):
-            day = pd.Timestamp(day).date()
-            target = f"{root}/{file_name(day)}"
-            temp = f"{root}/.{file_name(day)}.{uuid.uuid4().hex}.tmp"
-            payload = ("\n".join(lines["line"].tolist()) + "\n").encode("utf-8")
-            with filesystem.open_output_stream(temp) as stream:
-                stream.write(payload)
-            filesystem.move(temp, target)
-            written.append((day, target))
-        yield pd.DataFrame(written, columns=["settle_date", "path"])
-
-    return write
+from pyspark.sql import functions as F
 
 
 def write_day_files(lines: DataFrame, out_dir: str, file_name: Callable[[dt.date], str]) -> list[str]:
     """Write ``settle_date, line_no, line`` rows as one text file per ``settle_date``.
 
     ``file_name`` maps a ``datetime.date`` to the file's name. An existing file of the same
-    name is replaced. A day's file holds that day's lines only (one per settlement entry),
-    so one task per day is bounded by the number of entries in a day. Returns the paths.
+    name is replaced. Only file names pass through the driver. Returns the paths.
     """
     out_dir = out_dir.rstrip("/")
-    by_day = lines.select("settle_date", "line_no", "line").repartition("settle_date")
-    paths = by_day.mapInPandas(_day_writer(out_dir, file_name), "settle_date date, path string")
-    return sorted(r.path for r in paths.collect())
+    work = f"{out_dir}/.writing-{uuid.uuid4().hex}"
+    # Sorted by the very columns that the writer splits on, or it would sort again by them alone.
+    by_day = lines.select(F.col("settle_date").cast("string").alias("day"), "line_no", "line").repartition("day")
+    by_day.sortWithinPartitions("day", "line_no").select("day", "line").write.partitionBy("day").option(
+        "maxRecordsPerFile", 0
+    ).option("compression", "none").text(work)
+
+    context = lines.sparkSession.sparkContext
+    hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    folder = hadoop.Path(work)
+    system = folder.getFileSystem(conf)
+    files = hadoop.FileContext.getFileContext(system.makeQualified(folder).toUri(), conf)
+    replace = context._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    parts = [part.getPath() for part in system.globStatus(hadoop.Path(f"{work}/day=*/part-*"))]
+    days = [dt.date.fromisoformat(part.getParent().getName().removeprefix("day=")) for part in parts]
+    if len(set(days)) < len(days):
+        raise RuntimeError(f"a day's lines were split over several files in {work}")
+    written = []
+    for day, source in zip(days, parts, strict=True):
+        target = f"{out_dir}/{file_name(day)}"
+        files.rename(source, system.makeQualified(hadoop.Path(target)), replace)
+        written.append(target)
+    system.delete(folder, True)
+    return sorted(written)

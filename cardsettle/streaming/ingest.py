@@ -3,13 +3,14 @@
 The feed is read as a file stream with its fixed schema. Each micro-batch is handled by
 ``foreachBatch``:
 
-1. the batch's first arrivals (earliest download per number, a null download first) are
-   kept, and numbers already staged by earlier batches are dropped with a key-only anti
-   join, so a number is staged once however late a repeat or re-send comes;
+1. numbers already staged by earlier batches are dropped with a key-only anti join, so a
+   number is staged once however late a repeat or re-send comes; of the others the first
+   versions are kept, and as in the daily ingest a null number or two different first
+   versions stop the job;
 2. the new rows are written as the batch's own folder ``staged/batch=<id>``; a batch that
    is replayed after a restart overwrites its folder and reads only earlier batches, so
    the result is exactly-once;
-3. derived tables are updated from the new rows only: per-terminal hourly counts and
+3. those derived tables that the stream was asked for are updated from the new rows only: per-terminal hourly counts and
    per-merchant turnover as partial sums (merged when read), balance-break alerts emitted
    once as their row arrives, and card velocity alerts recomputed for the ten-minute
    slots the batch touched.
@@ -21,33 +22,36 @@ are never dropped, and the seen numbers are the staged table itself.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsettle.functions.dates import hour_start
+from cardsettle.functions.dates import hour_start, wall_clock
 from cardsettle.operators.dimensions import owners
+from cardsettle.operators.feed import first_versions
 from cardsettle.operators.fraud import arithmetic_breaks
 from cardsettle.operators.sequence import count_following, micros
 from cardsettle.schemas import FEED_COLUMNS, FEED_SCHEMA
 
 VELOCITY_SPAN_MICROS = 10 * 60 * 1_000_000
 VELOCITY_THRESHOLD = 6
-_NON_KEY = [c for c in FEED_COLUMNS if c != "txn_nr"]
-
 
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """One row per number in a micro-batch: the earliest download, a null download first,
-    ties between different rows broken by the smallest remaining values."""
-    first = F.min(F.struct(F.col("download_ts").isNotNull().alias("k0"), *[F.col(c) for c in _NON_KEY]))
-    return batch.filter(F.col("txn_nr").isNotNull()).groupBy("txn_nr").agg(first.alias("r")).select("txn_nr", *[F.col(f"r.{c}").alias(c) for c in _NON_KEY])
+#: The tables a stream can keep up to date beside the staged one.
+DERIVED = ("hourly", "turnover", "breaks", "velocity")
 
 
 class FeedStream:
-    """Paths and readers of one streaming ingest under ``out_dir``."""
+    """Paths and readers of one streaming ingest under ``out_dir``.
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    ``derived`` names the tables to build beside the staged one; keep it the same over restarts.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, derived: Iterable[str] = DERIVED):
         self.spark = spark
+        self.derived = frozenset(derived)
         self.out_dir = out_dir.rstrip("/")
 
     def path(self, name: str) -> str:
@@ -98,24 +102,23 @@ class FeedStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int, terminals: DataFrame | None, merchants: DataFrame | None) -> None:
         earlier = self._read("staged", "txn_nr bigint").filter(F.col("batch") < batch_id).select("txn_nr")
-        new = first_arrivals(batch).join(earlier, "txn_nr", "left_anti")
-        self._write(new, "staged", batch_id)
-        new = self._read("staged", FEED_SCHEMA.simpleString()[len("struct<") : -1].replace(":", " ")).filter(F.col("batch") == batch_id).select(*FEED_COLUMNS)
-
-        hourly = new.filter(F.col("terminal_id").isNotNull() & F.col("txn_ts").isNotNull()).groupBy(
-            "terminal_id", hour_start("txn_ts").alias("window_start")
-        ).agg(F.count(F.lit(1)).alias("n_txns"), F.sum("amount_cents").alias("amount_cents"))
-        self._write(hourly, "hourly", batch_id)
-
-        if terminals is not None and merchants is not None:
+        self._write(first_versions(batch.join(earlier, "txn_nr", "left_anti"), what="streamed"), "staged", batch_id)
+        new = self.spark.read.schema(FEED_SCHEMA).parquet(f"{self.path('staged')}/batch={batch_id}")
+
+        if "hourly" in self.derived:
+            hourly = new.filter(F.col("terminal_id").isNotNull() & F.col("txn_ts").isNotNull()).groupBy(
+                "terminal_id", hour_start("txn_ts").alias("window_start")
+            ).agg(F.count(F.lit(1)).alias("n_txns"), F.sum("amount_cents").alias("amount_cents"))
+            self._write(hourly, "hourly", batch_id)
+        if "turnover" in self.derived and terminals is not None and merchants is not None:
             attributed = new.join(owners(terminals, merchants).select("terminal_id", "merchant_id"), "terminal_id")
             turnover = attributed.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("n_txns"), F.sum("amount_cents").alias("turnover_cents"))
             self._write(turnover, "turnover", batch_id)
-
-        breaks = arithmetic_breaks(new).select("txn_nr", "card_id", "terminal_id", "download_ts", "expected_cents", "actual_cents")
-        self._write(breaks, "breaks", batch_id)
-
-        self._write(self._velocity_updates(new, batch_id), "velocity", batch_id)
+        if "breaks" in self.derived:
+            breaks = arithmetic_breaks(new).select("txn_nr", "card_id", "terminal_id", "download_ts", "expected_cents", "actual_cents")
+            self._write(breaks, "breaks", batch_id)
+        if "velocity" in self.derived:
+            self._write(self._velocity_updates(new, batch_id), "velocity", batch_id)
 
     def _velocity_updates(self, new: DataFrame, batch_id: int) -> DataFrame:
         """Alerts whose count may have changed: rows in the new rows' ten-minute slot or the
@@ -126,6 +129,11 @@ class FeedStream:
         affected = touched.unionByName(touched.select("card_id", (F.col("_slot") - 1).alias("_slot"))).distinct()
         context_slots = affected.unionByName(affected.select("card_id", (F.col("_slot") + 1).alias("_slot"))).distinct()
         staged = self._read("staged", "txn_nr bigint, card_id bigint, txn_ts timestamp_ntz").filter(F.col("batch") <= batch_id)
+        # Literal bounds let the scan skip all files and row groups of other times.
+        times = new.filter(timed).agg(F.min("txn_ts").alias("lo"), F.max("txn_ts").alias("hi")).first()
+        if times.lo is not None:
+            margin = dt.timedelta(microseconds=2 * VELOCITY_SPAN_MICROS)
+            staged = staged.filter(F.col("txn_ts").between(wall_clock(times.lo - margin), wall_clock(times.hi + margin)))
         staged = staged.filter(timed).withColumn("_slot", slot)
         context = staged.join(context_slots, ["card_id", "_slot"], "left_semi").select("txn_nr", "card_id", "txn_ts", "_slot")
         counted = count_following(context.drop("_slot"), ["card_id"], "txn_ts", VELOCITY_SPAN_MICROS).withColumn("_slot", slot)

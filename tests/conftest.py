@@ -9,7 +9,7 @@ import pytest
 
 from cardsettle.session import local_session
 
-TABLES = ["card_txns", "terminals", "merchants", "organisation", "settle_params", "run_events"]
+TABLES = ["card_txns", "terminals", "merchants", "organisation", "settle_params", "run_events", "terminal_owners"]
 
 
 def data_root() -> str:
