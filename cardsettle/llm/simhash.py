@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsettle.llm.text import whole_rows
 from cardsettle.operators.components import connected_components
 from cardsettle.session import stored
 
@@ -173,12 +174,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, distance: int
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, columns unchanged.
+    """One row of each near-duplicate group, the one with the smallest doc_id; columns unchanged.
 
-    Rows that repeat an id stay once. Rows without an id cannot be told apart: one of them
-    stays, and only if a group has no other member.
+    Rows are told apart by a key of their own, not by doc_id: different texts all stay, also
+    where they share an id or have none. A row without an id stays only if no other member of
+    its group has one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, distance)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.dropDuplicates(["doc_id"])
-    return rows.join(kept, rows["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    # The keys are written with the rows, as computing them again could number the rows anew.
+    rows = stored(whole_rows(docs).select(F.monotonically_increasing_id().alias("key"), "row"), "keyed-rows")
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, distance)
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")

@@ -80,3 +80,10 @@ def test_odd_rows(spark):
     assert simhash.near_duplicate_groups(docs).count() == 4
     assert sorted((r.doc_id for r in simhash.keep_one_each(docs).collect()), key=str) == [7, None]
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "a b c"), (None, "d e f"), (None, "x y z"), (7, "x y z"), (7, "g h i"), (7, "j k l"), (3, "j k l"), (3, "J K L")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.text.lower(), r.doc_id) for r in simhash.keep_one_each(docs).collect())
+    assert kept == [("a b c", None), ("d e f", None), ("g h i", 7), ("j k l", 3), ("x y z", 7)]
