@@ -11,6 +11,7 @@ functions.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -114,20 +115,38 @@ def even_out(totals: list[float], power: float = 0.7) -> list[float]:
     return [scale * w for w in weights]
 
 
-def fit(profiles: DataFrame, mix: Mix, targets: dict[str, float] | None = None, tolerance: float = 1e-3, max_steps: int = 25) -> Mix:
+def fit(
+    profiles: DataFrame,
+    mix: Mix,
+    targets: dict[str, float] | None = None,
+    tolerance: float = 1e-3,
+    max_steps: int = 25,
+    shares: dict[str, float] | None = None,
+) -> Mix:
     """Fit the rates so that the domains' expected words come within ``tolerance`` of the targets.
 
     Minimises the squared errors of the domain totals, each weighted by the domain's present
     size. With these weights the curvature is at most 1, so a full gradient step never
-    overshoots. ``targets`` are words per domain; ``even_out`` sets them if not given. Targets
-    that no nonnegative rates reach are met as nearly as the steps allow.
+    overshoots. ``targets`` are words per domain; ``shares`` gives them as parts of the present
+    words instead, and ``even_out`` sets them if neither is given. Targets that no allowed
+    rates reach are met as nearly as the steps allow, and a warning names the domains off target.
     """
     present = _totals(profiles, mix)
+    if shares:
+        targets = {d: share * sum(present) for d, share in shares.items()}
     wanted = [float(targets.get(d, 0.0)) for d in mix.domains] if targets else even_out(present)
     now = present
-    while len(mix.steps) < max_steps and any(abs(w - x) > tolerance * max(w, 1.0) for w, x in zip(wanted, now, strict=True)):
+
+    def missed() -> list[str]:
+        ends = zip(mix.domains, wanted, now, strict=True)
+        return [f"{d} has {x:.0f} words of {w:.0f}" for d, w, x in ends if abs(w - x) > tolerance * max(w, 1.0)]
+
+    while len(mix.steps) < max_steps and missed():
         mix.steps.append([(w - x) / p if p else 0.0 for w, x, p in zip(wanted, now, present, strict=True)])
         now = _totals(profiles, mix)
+    off = missed() + [f"{d} has no labelled documents" for d, w in (targets or {}).items() if w and d not in mix.domains]
+    if off:
+        warnings.warn(f"the mix is off its targets after {len(mix.steps)} steps: {', '.join(off)}", stacklevel=2)
     return mix
 
 
@@ -138,13 +157,18 @@ def _copies(key: Column) -> Column:
 
 
 def document_rates(
-    docs: DataFrame, labels: DataFrame, domain: str = "lang", targets: dict[str, float] | None = None, least_rate: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    domain: str = "lang",
+    targets: dict[str, float] | None = None,
+    least_rate: float = 1.0,
+    shares: dict[str, float] | None = None,
 ) -> DataFrame:
     """Rate and copies per document: ``doc_id, n_words, shares, rate, copies``.
 
     ``shares`` maps each domain named in column ``domain`` of the labelled documents to its
     probability. With ``least_rate`` 1 no document is lost and small domains are repeated;
-    with 0 large ones may shrink. Null and empty texts get the domains' prior shares. Repeated
+    with 0 large ones may shrink. ``targets`` and ``shares`` are those of ``fit``. Null and empty texts get the domains' prior shares. Repeated
     rows are treated alike. Without labelled documents every document stays as it is.
     """
     mix = train(docs, labels, domain, least_rate)
@@ -153,7 +177,7 @@ def document_rates(
         shares = F.lit(None).cast("map<string,double>")
         return docs.select("doc_id", words.alias("n_words"), shares.alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
     profiles = stored(with_shares(docs.select("doc_id", "text"), F.col("text"), mix).drop("text"), "domain-shares")
-    fit(profiles, mix, targets)
+    fit(profiles, mix, targets, shares=shares)
     rated = profiles.select("*", rate(mix).alias("rate"))
     names = F.array(*map(F.lit, mix.domains))
     return rated.select("doc_id", "n_words", F.map_from_arrays(names, "shares").alias("shares"), "rate", _copies(F.col("doc_id")).alias("copies"))

@@ -13,6 +13,10 @@ from cardsettle.llm import decontaminate, mixing, quality, repeats, secrets, sim
 from cardsettle.session import work_dir
 
 
+#: Parts of the corpus's words that the languages are to have.
+LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -38,7 +42,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is to occur so that the languages reach their target shares."""
-    return mixing.document_rates(_table(spark, folder, "documents"), _table(spark, folder, "labels"), domain="lang")
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return mixing.document_rates(docs, labels, domain="lang", least_rate=0.0, shares=LANGUAGE_SHARES)
 
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,18 @@ def test_mix_meets_its_targets(spark):
     assert copies.count() == sum(r.copies for r in rates)
 
 
+def test_large_domains_shrink_to_their_share(spark):
+    docs = spark.createDataFrame(_domains(900), "doc_id long, text string, lang string, rate double")
+    labels = spark.createDataFrame([(k,) for k in range(0, 900, 3)], "doc_id long")
+    wanted = {"x": 0.4, "y": 0.35, "z": 0.25}
+    rates = mixing.document_rates(docs, labels, "lang", least_rate=0.0, shares=wanted).collect()
+    total = sum(r.n_words for r in rates)
+    for domain, share in wanted.items():
+        assert abs(sum(r.rate * r.n_words * r.shares[domain] for r in rates) - share * total) <= 0.01 * share * total
+    with pytest.warns(UserWarning, match="off its targets.* x has"):
+        mixing.document_rates(docs, labels, "lang", {"x": 1000.0, "y": 9000.0, "z": 5000.0})
+
+
 def test_mix_without_labels_changes_nothing(spark):
     docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, None, None)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long")
