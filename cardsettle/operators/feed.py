@@ -56,21 +56,23 @@ def first_versions(feed: DataFrame, what: str = "transaction") -> DataFrame:
     One hash aggregation on ``txn_nr`` with map-side partial aggregation, so a number that
     repeats many times costs no more than one that does not. Two *different* rows tying as
     the first version make the job fail instead of choosing one. A null ``txn_nr`` fails too.
+    A feed of fewer columns is shuffled and compared by these alone.
     """
     dl = F.col("download_ts")
+    others = [c for c in _NON_KEY[1:] if c in feed.columns]
     # Ordered so that the minimum is the earliest download, a null download first.
-    earliest_first = F.struct(dl.isNotNull().alias("k0"), dl.alias("k1"), *[F.col(c) for c in _NON_KEY[1:]])
+    earliest_first = F.struct(dl.isNotNull().alias("k0"), dl.alias("k1"), *[F.col(c) for c in others])
     # Ordered so that the maximum is the earliest download; among equals it picks the
     # largest remaining values, so it differs from the minimum only on a conflict.
     reversed_key = F.expr("timestampdiff(MICROSECOND, download_ts, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
-    earliest_last = F.struct(dl.isNull().alias("k0"), reversed_key.alias("k1"), *[F.col(c) for c in _NON_KEY[1:]])
+    earliest_last = F.struct(dl.isNull().alias("k0"), reversed_key.alias("k1"), *[F.col(c) for c in others])
     checked = fail_if(feed, F.col("txn_nr").isNull(), f"{what} feed has a null txn_nr")
     agg = checked.groupBy("txn_nr").agg(F.min(earliest_first).alias("lo"), F.max(earliest_last).alias("hi"))
     same = F.lit(True)
-    for c in _NON_KEY[1:]:
+    for c in others:
         same = same & F.col(f"lo.{c}").eqNullSafe(F.col(f"hi.{c}"))
     agg = fail_if(agg, ~same, F.concat(F.lit("conflicting first versions of txn_nr "), F.col("txn_nr").cast("string")))
-    return agg.select("txn_nr", F.col("lo.k1").alias("download_ts"), *[F.col(f"lo.{c}").alias(c) for c in _NON_KEY[1:]])
+    return agg.select("txn_nr", F.col("lo.k1").alias("download_ts"), *[F.col(f"lo.{c}").alias(c) for c in others])
 
 
 def first_versions_with_day(feed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsettle.functions.dates import day_of
 from cardsettle.operators.dimensions import unique_merchants
-from cardsettle.operators.replay import carry_forward, period_sql
+from cardsettle.operators.replay import carry_forward, pay_dates, payments_of, period_sql
 
 
 def owners_on(days: DataFrame, owners: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def settle_by_owner(first: DataFrame, owners: DataFrame, merchants: DataFrame, p
     owned = used.join(owners_on(used.select("terminal_id", "use_day").distinct(), owners), ["terminal_id", "use_day"])
     owned = owned.join(unique_merchants(merchants).select("merchant_id"), "merchant_id")
     day_amounts = owned.groupBy("merchant_id", "download_day").agg(F.sum("amount_cents").alias("day_cents"))
-    paid = carry_forward(day_amounts, params).filter("settle_date is not null").drop("credit_cents")
+    paid = pay_dates(day_amounts, payments_of(carry_forward(day_amounts, params))).filter("settle_date is not null")
     return owned.join(paid, ["merchant_id", "download_day"]).groupBy("merchant_id", "settle_date", "terminal_id").agg(
         F.sum("n_txns").alias("n_txns"), F.coalesce(F.sum("amount_cents"), F.lit(0)).cast("bigint").alias("paid_cents")
     )

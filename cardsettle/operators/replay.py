@@ -5,7 +5,8 @@ above the minimum the whole balance is paid and reset to zero, otherwise it carr
 forward. The reset makes this a fold, not a window sum. The fold runs over one element per
 merchant and download day (after a partial aggregation of the transactions), so its input
 per merchant is bounded by the number of days in the period, however many transactions a
-merchant has. It is a built-in higher-order ``aggregate``, evaluated on the JVM.
+merchant has. It is a built-in higher-order ``aggregate``, evaluated on the JVM. Totals of a
+single day come from the same merchant days, without another look at the transactions.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsettle.operators.dimensions import ATTRIBUTED_CTE, attribute_merchants, unique_merchants
@@ -25,7 +26,7 @@ from cardsettle.operators.settle import (
     number_credits,
 )
 from cardsettle.schemas import FEED_COLUMNS, SETTLEMENT_COLUMNS
-from cardsettle.session import materialized
+from cardsettle.session import materialized, stored
 from cardsettle.sources.tables import Tables
 
 
@@ -34,52 +35,72 @@ def merchant_day_amounts(attributed: DataFrame) -> DataFrame:
     return attributed.groupBy("merchant_id", "download_day").agg(F.sum("amount_cents").alias("day_cents"))
 
 
+#: Days and payments that the fold below handles in one go.
+FOLD_DAYS = 64
+
+
 def carry_forward(day_amounts: DataFrame, params: DataFrame) -> DataFrame:
-    """The daily rule per merchant and download day: ``merchant_id, download_day,
-    settle_date, credit_cents``.
-
-    ``settle_date`` is the day the money downloaded on ``download_day`` is paid (NULL while
-    it is still held at the end); ``credit_cents`` is set only on the paying day itself and
-    is the whole balance paid then. The fold keeps the days downloaded since the last
-    payment and, on a payment, marks all of them with the paying day, so the pay date of
-    every day comes out of the same pass as the payments.
+    """The daily rule for all merchants: ``merchant_id, settle_date, credit_cents`` of every payment,
+    and ``held_cents`` of what is left after the last one in a row without a ``settle_date``.
+
+    ``held_cents`` is null where only null amounts are left. Merchants with nothing left have no
+    such row. The fold returns payments alone and collects them in chunks, so that adding one
+    never copies all earlier ones: ten times the days take ten times as long.
     """
-    out_type = "array<struct<download_day:date,settle_date:date,credit_cents:bigint>>"
-    zero = F.lit(0).cast("bigint")
-    no_days = F.array().cast("array<date>")
-    per_merchant = day_amounts.groupBy("merchant_id").agg(
-        F.sort_array(F.collect_list(F.struct("download_day", "day_cents"))).alias("days")
-    )
+    days = F.sort_array(F.collect_list(F.struct("download_day", "day_cents")))
+    per_merchant = day_amounts.groupBy("merchant_id").agg(days.alias("days"))
     per_merchant = per_merchant.crossJoin(F.broadcast(minimum_payout_cents(params)))
-    start = F.struct(zero.alias("balance"), no_days.alias("pending"), F.array().cast(out_type).alias("out"))
-
-    def step(acc, day):
-        today = day["download_day"]
-        balance = acc["balance"] + F.coalesce(day["day_cents"], zero)
-        pending = F.array_append(acc["pending"], today)
-        paid = F.transform(
-            pending,
-            lambda d: F.struct(
-                d.alias("download_day"),
-                today.alias("settle_date"),
-                F.when(d == today, balance).alias("credit_cents"),
-            ),
-        )
+    out = "array<struct<settle_date:date,credit_cents:bigint,held_cents:bigint,held_days:bigint>>"
+    none, nothing, no_cents = F.array().cast(out), F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
+    start = F.struct(no_cents.alias("balance"), nothing.alias("days"), none.alias("paid"))
+
+    def step(acc: Column, day: Column) -> Column:
+        cents = day["day_cents"]
+        balance = F.coalesce(acc["balance"] + cents, acc["balance"], cents)
+        paid = F.struct(day["download_day"].alias("settle_date"), balance.alias("credit_cents"), no_cents.alias("held_cents"), nothing.alias("held_days"))
         return F.when(
-            balance > F.col("min_cents"),
-            F.struct(zero.alias("balance"), no_days.alias("pending"), F.concat(acc["out"], paid).alias("out")),
-        ).otherwise(F.struct(balance.alias("balance"), pending.alias("pending"), acc["out"].alias("out")))
-
-    folded = per_merchant.select("merchant_id", F.aggregate("days", start, step).alias("state"))
-    held = F.transform(
-        "state.pending",
-        lambda d: F.struct(
-            d.alias("download_day"),
-            F.lit(None).cast("date").alias("settle_date"),
-            F.lit(None).cast("bigint").alias("credit_cents"),
-        ),
-    )
-    return folded.select("merchant_id", F.inline(F.concat("state.out", held)))
+            balance > F.col("min_cents"), F.struct(no_cents.alias("balance"), nothing.alias("days"), F.array_append(acc["paid"], paid).alias("paid"))
+        ).otherwise(F.struct(balance.alias("balance"), (acc["days"] + 1).alias("days"), acc["paid"].alias("paid")))
+
+    def fold(acc: Column, chunk: Column) -> Column:
+        state = F.struct(acc["balance"].alias("balance"), acc["days"].alias("days"), none.alias("paid"))
+        return F.aggregate(F.slice("days", chunk * FOLD_DAYS + 1, FOLD_DAYS), state, step, lambda s: F.struct(
+            s["balance"].alias("balance"), s["days"].alias("days"), F.array_append(acc["paid"], s["paid"]).alias("paid")
+        ))
+
+    chunks = F.sequence(F.lit(0), ((F.size("days") - 1) / FOLD_DAYS).cast("int"))
+    first = F.struct(no_cents.alias("balance"), nothing.alias("days"), F.array().cast(f"array<{out}>").alias("paid"))
+    folded = per_merchant.select("merchant_id", F.aggregate(chunks, first, fold).alias("state"))
+    held = F.struct(F.lit(None).cast("date").alias("settle_date"), no_cents.alias("credit_cents"), F.col("state.balance").alias("held_cents"), F.col("state.days").alias("held_days"))
+    found = folded.select("merchant_id", F.inline(F.array_append(F.flatten("state.paid"), held)))
+    return found.filter("settle_date is not null or held_days > 0").drop("held_days")
+
+
+def payments_of(after: DataFrame) -> DataFrame:
+    """The payments in ``carry_forward``'s result: ``merchant_id, settle_date, credit_cents``."""
+    return after.filter("settle_date is not null").select("merchant_id", "settle_date", "credit_cents")
+
+
+def pay_dates(day_amounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """``merchant_id, download_day, settle_date``: when the money of each merchant day is paid, null while it is held."""
+    days = day_amounts.join(payments.select("merchant_id", F.col("settle_date").alias("download_day"), F.lit(True).alias("pays")), ["merchant_id", "download_day"], "left")
+    latest_first = Window.partitionBy("merchant_id").orderBy(F.desc("download_day"))
+    next_payment = F.last(F.when(F.col("pays"), F.col("download_day")), ignorenulls=True).over(latest_first)
+    return days.select("merchant_id", "download_day", next_payment.alias("settle_date"))
+
+
+def unpaid_totals(day_amounts: DataFrame, params: DataFrame, merchants: DataFrame, d: dt.date) -> DataFrame:
+    """Each merchant's unpaid total when ``d`` is settled, from its takings per download day alone.
+
+    ``merchant_id, title, bsb, account, total_cents``, as ``settle.merchant_totals`` finds from
+    the unpaid transactions. What was paid on earlier days is gone; ``d`` itself isn't paid yet.
+    """
+    known = day_amounts.filter(F.col("download_day") <= F.lit(d))
+    after = carry_forward(known, params)
+    # The payment of d is the total before it.
+    due = after.filter(F.col("settle_date").isNull() | (F.col("settle_date") == F.lit(d)))
+    totals = due.select("merchant_id", F.coalesce("credit_cents", "held_cents").alias("total_cents"))
+    return totals.join(unique_merchants(merchants), "merchant_id").select("merchant_id", "title", "bsb", "account", "total_cents")
 
 
 def period_days(first: DataFrame, through: dt.date | None = None) -> DataFrame:
@@ -97,7 +118,7 @@ class SettledPeriod:
 
     ``first``: first versions with ``download_day``; ``attributed``: those with an owner;
     ``payments``: merchant, day and amount paid; ``credits`` and ``debits``: settlement
-    entries; ``stamps``: ``txn_nr, lodgement_ref, settle_date`` of every paid transaction.
+    entries; ``stamps``: ``txn_nr, lodgement_ref, settle_date, amount_cents`` of every paid transaction.
     """
 
     first: DataFrame
@@ -132,17 +153,16 @@ def settle_period(
     ``days`` (``settle_date``) names the days with a debit if they are not all of the calendar's.
 
     ``first`` (first versions with ``download_day``) is derived from the feed unless given,
-    for instance as staged rows read back from the store. The first versions, the
-    merchant days with their pay dates and the numbered credits each feed several
-    results, so each is computed once and materialized (see ``session.materialized``); the
-    last two hold one row per merchant and day at most.
+    for instance as staged rows read back from the store. The first versions feed several
+    results, so they are written once as Parquet, of which each result reads the columns it
+    needs. So are the merchant days and what was paid; these have a row per merchant and day at most.
     """
     if first is None:
         feed = tables.feed if through is None else visible_on(tables.feed, through)
-        first = materialized(with_download_day(first_versions(feed), earliest_download_day(tables.feed)))
+        first = stored(with_download_day(first_versions(feed), earliest_download_day(tables.feed)), "first-versions")
     attributed = attribute_merchants(first, tables.terminals, tables.merchants)
-    paid_days = materialized(carry_forward(merchant_day_amounts(attributed), tables.params))
-    payments = paid_days.filter(F.col("credit_cents").isNotNull()).select("merchant_id", "settle_date", "credit_cents")
+    day_amounts = stored(merchant_day_amounts(attributed), "merchant-days")
+    payments = materialized(payments_of(carry_forward(day_amounts, tables.params)))
     details = unique_merchants(tables.merchants)
     payable = payments.join(details, "merchant_id").select(
         "merchant_id", "title", "bsb", "account", F.col("credit_cents").alias("total_cents"), "settle_date"
@@ -151,18 +171,18 @@ def settle_period(
     credits = credit_entries(numbered)
     days = period_days(first, through) if days is None else days
     debits = balancing_debits(credits, tables.organisation, days)
-    refs = paid_days.select("merchant_id", "download_day", "settle_date").join(
+    refs = pay_dates(day_amounts, payments).join(
         numbered.select("merchant_id", "settle_date", "lodgement_ref"), ["merchant_id", "settle_date"]
     )
-    stamps = attributed.select("txn_nr", "merchant_id", "download_day").join(refs, ["merchant_id", "download_day"]).select(
-        "txn_nr", "lodgement_ref", "settle_date"
+    stamps = attributed.select("txn_nr", "merchant_id", "download_day", "amount_cents").join(refs, ["merchant_id", "download_day"]).select(
+        "txn_nr", "lodgement_ref", "settle_date", "amount_cents"
     )
     return SettledPeriod(first, attributed, days, payments, credits, debits, stamps)
 
 
 def transaction_lodgements(period: SettledPeriod) -> DataFrame:
     """Every first version with the reference that paid it and its date, NULL if unpaid."""
-    return period.first.select("txn_nr").join(period.stamps, "txn_nr", "left")
+    return period.first.select("txn_nr").join(period.stamps.drop("amount_cents"), "txn_nr", "left")
 
 
 # Reference SQL (DuckDB) for settling the period: the carry-forward rule as a recursive

@@ -125,11 +125,11 @@ def balancing_debits(credits: DataFrame, organisation: DataFrame, days: DataFram
     )
 
 
-def stamp_transactions(unpaid_attributed: DataFrame, credits: DataFrame) -> DataFrame:
+def stamp_transactions(unpaid_attributed: DataFrame, credits: DataFrame, *keep: str) -> DataFrame:
     """``txn_nr → lodgement_ref`` for every unpaid transaction of a merchant credited today,
-    null and negative amounts included."""
+    null and negative amounts included, and the transactions' columns in ``keep``."""
     refs = credits.filter(F.col("merchant_id").isNotNull()).select("merchant_id", "lodgement_ref")
-    return unpaid_attributed.select("txn_nr", "merchant_id").join(refs, "merchant_id").select("txn_nr", "lodgement_ref")
+    return unpaid_attributed.select("txn_nr", "merchant_id", *keep).join(refs, "merchant_id").select("txn_nr", "lodgement_ref", *keep)
 
 
 def settlements_on_date(entries: DataFrame, d) -> DataFrame:

@@ -5,25 +5,27 @@ store (see ``cardsettle.sources.store``):
 
 1. guard: if a run already succeeded for ``d`` or later, nothing is settled again and
    only the bank file for ``d`` is rewritten;
-2. start: runs of ``d`` left open by a crash are closed with a ``Fail`` event, and a
-   ``started`` event opens the new run;
-3. ingest: the first versions visible on ``d`` whose numbers are not staged yet are written
-   as this run's staged rows and read back;
+2. start: the run takes an id of its own and notes the commit that it builds on;
+3. ingest: the feed's files that no run has finished yet are read, and the first versions
+   visible on ``d`` whose numbers are not staged yet are written as this run's staged rows;
 4. settle: these and the rows that the last run left unpaid are attributed and totalled per
    merchant, merchants above the minimum are credited, the operator is debited, and each paid
    transaction is stamped with its credit's reference; entries, stamps and the rows that are
    still unpaid are written for this run;
-5. commit: the written rows are checked to balance and the ``Success`` event is logged;
+5. commit: the written rows are checked to balance and become visible with the ``Success``
+   event, unless another run was committed meanwhile;
 6. export: the bank file for ``d`` is written from committed entries.
 
-A failure in steps 3–5 logs ``Fail`` with the step's name and leaves nothing visible; a
+A failure in steps 3-5 logs ``Fail`` with the step's name and leaves nothing behind. So does
+a run that another has overtaken; whichever of two runs commits first settles the day. A
 failure in step 6 logs ``Fail`` after the success, and a rerun only re-exports.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,8 @@ from cardsettle.operators.dimensions import attribute_merchants, dimension_key_c
 from cardsettle.operators.feed import ingest_batch
 from cardsettle.operators.report import banking_summary
 from cardsettle.schemas import FEED_COLUMNS, SETTLEMENT_COLUMNS
-from cardsettle.sources.store import FAIL, SUCCESS, SettlementStore
+from cardsettle.sources.feedfiles import finished_files, unread
+from cardsettle.sources.store import FAIL, SUCCESS, Overtaken, SettlementStore, Snapshot, day_column
 from cardsettle.sources.tables import Tables
 from cardsettle.sources.textfiles import write_day_files
 
@@ -81,10 +84,9 @@ def bank_details_checked(entries: DataFrame) -> DataFrame:
     return fail_if(entries, bad, F.concat(F.lit("entry cannot be written to the bank file: "), F.col("lodgement_ref")))
 
 
-def balanced_days(entries: DataFrame, stamps: DataFrame, staged: DataFrame) -> DataFrame:
+def balanced_days(entries: DataFrame, stamps: DataFrame) -> DataFrame:
     """The settle dates with one debit that equals both the credits and the transactions stamped with them."""
-    stamped = stamps.select("txn_nr", "lodgement_ref").join(staged.select("txn_nr", "amount_cents"), "txn_nr")
-    sums = stamped.groupBy("lodgement_ref").agg(F.sum("amount_cents").alias("stamped"))
+    sums = stamps.groupBy("lodgement_ref").agg(F.sum("amount_cents").alias("stamped"))
     paid = F.col("credit_cents").isNotNull()
     days = entries.join(sums, "lodgement_ref", "left").groupBy("settle_date").agg(
         F.count("debit_cents").alias("n_debits"), F.sum("debit_cents").alias("debit"),
@@ -94,6 +96,15 @@ def balanced_days(entries: DataFrame, stamps: DataFrame, staged: DataFrame) -> D
     return days.filter("n_debits = 1 and debit = credits and n_wrong = 0").select("settle_date")
 
 
+def staged_takings(attributed: DataFrame, *keys: str) -> DataFrame:
+    """``merchant_id, day_cents, n_txns``: what newly staged transactions add to each merchant's balance."""
+    return attributed.groupBy("merchant_id", *keys).agg(F.sum("amount_cents").alias("day_cents"), F.count("*").alias("n_txns"))
+
+
+#: The tables that each run adds a folder to. ``carried`` has only the last run's.
+ADDED = ["staged", "seen", "feed_files", "merchant_days", "settlements", "lodgements", "successes"]
+
+
 @dataclass
 class DailyRun:
     """One run of the daily settlement for ``business_date``; call the steps in order or use
@@ -103,38 +114,44 @@ class DailyRun:
     store: SettlementStore
     business_date: dt.date
     run_id: int | None = None
+    base: Snapshot | None = None  # the commit that this run builds on
+    folder: str | None = None
     step: str = "start"
-    _seq: int = field(default=0, repr=False)
+    committed: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.store.spark
 
-    def _log(self, outcome: str | None, remarks: str) -> None:
-        self._seq += 1
-        self.store.log_event(self.run_id, self.business_date, self._seq, outcome, remarks)
+    def _write(self, df: DataFrame, table: str) -> DataFrame:
+        rows = df.withColumn(day_column(table), F.lit(self.business_date)).withColumn("run_id", F.lit(self.run_id))
+        return self.store.write(rows, table, self.folder)
 
     def start(self) -> None:
-        d = self.business_date
-        events = self.store.events()
-        for row in ledger.open_runs(events, d).collect():
-            self.store.log_event(row.run_id, d, row.last_seq + 1, FAIL, "abandoned")
-        self.run_id = self.store.next_run_id()
-        self._log(None, "started")
+        self.base = self.store.snapshot()
+        self.run_id = self.store.claim_runs()
+        self.folder = self.store.new_folder(self.run_id)
+        self.store.log_events(self.store.event(self.run_id, self.business_date, 1, None, "started"))
 
     def ingest(self) -> DataFrame:
         self.step = "ingest"
-        dupes = dimension_key_check(self.tables.terminals, self.tables.merchants).limit(1).collect()
+        d, t = self.business_date, self.tables
+        dupes = dimension_key_check(t.terminals, t.merchants).limit(1).collect()
         if dupes:
             raise SettlementError(f"repeated {dupes[0].table_name} id {dupes[0].id}")
-        staged = self.store.read("staged")
-        batch = ingest_batch(self.tables.feed, staged.select("txn_nr"), self.business_date)
-        self.store.write_run(batch, "staged", self.business_date, self.run_id, "txn_nr")
-        return self.store.read_batch("staged", self.run_id)
+        feed = unread(t.feed, self.store.read("feed_files", self.base))
+        finished, blocks = finished_files(feed, d)
+        self._write(finished, "feed_files")
+        seen = self.store.seen.read(self.base.tables.get("seen", []), blocks)
+        staged = self._write(ingest_batch(feed, seen, d), "staged")
+        self.store.seen.add(staged, self.folder)
+        self._write(staged_takings(attribute_merchants(staged, t.terminals, t.merchants)), "merchant_days")
+        return staged
 
     def _open_rows(self) -> DataFrame:
         """What this run can pay: the rows carried from the last run and the newly staged ones."""
-        return self.store.carried_rows().unionByName(self.store.read_batch("staged", self.run_id).select(*FEED_COLUMNS))
+        staged = self.store.read_folder("staged", self.folder)
+        return self.store.carried_rows(self.base).unionByName(staged.select(*FEED_COLUMNS))
 
     def settle(self) -> DataFrame:
         self.step = "settle"
@@ -144,28 +161,39 @@ class DailyRun:
         credits = settle.credit_entries(settle.number_credits(payable.withColumn("settle_date", F.lit(d))))
         days = self.spark.range(1).select(F.lit(d).alias("settle_date"))
         entries = credits.unionByName(settle.balancing_debits(credits, t.organisation, days)).select(*SETTLEMENT_COLUMNS)
-        self.store.write_run(bank_details_checked(entries), "settlements", d, self.run_id)
-        written = self.store.read_batch("settlements", self.run_id)
-        stamps = settle.stamp_transactions(unpaid, written)
-        self.store.write_run(stamps, "lodgements", d, self.run_id, "txn_nr")
-        left = self._open_rows().join(self.store.read_batch("lodgements", self.run_id).select("txn_nr"), "txn_nr", "left_anti")
-        self.store.write_run(left, "carried", d, self.run_id, "txn_nr")
+        written = self._write(bank_details_checked(entries), "settlements")
+        stamps = self._write(settle.stamp_transactions(unpaid, written, "amount_cents"), "lodgements")
+        self._write(self._open_rows().join(stamps.select("txn_nr"), "txn_nr", "left_anti"), "carried")
         return written
 
+    def _on_top(self, latest: Snapshot) -> Snapshot:
+        if latest.last_run != self.base.last_run:
+            raise Overtaken(f"run {latest.last_run} was committed while run {self.run_id} was under way")
+        return latest.plus(self.folder, ADDED, self.run_id)
+
     def commit(self) -> None:
         self.step = "commit"
-        entries = self.store.read_batch("settlements", self.run_id)
-        stamps = self.store.read_batch("lodgements", self.run_id)
-        if balanced_days(entries, stamps, self._open_rows()).count() != 1:
+        entries = self.store.read_folder("settlements", self.folder)
+        if balanced_days(entries, self.store.read_folder("lodgements", self.folder)).count() != 1:
             raise SettlementError(f"run {self.run_id} does not balance")
-        self._log(SUCCESS, "Completed")
+        self._write(self.store.event(self.run_id, self.business_date, 2, SUCCESS, "Completed"), "successes")
+        self.store.commit(self._on_top)
+        self.committed = True
+        # Runs of this day that are still open stopped, or will find themselves overtaken.
+        for row in ledger.open_runs(self.store.events(), self.business_date).collect():
+            self.store.log_failure(row.run_id, self.business_date, "abandoned")
 
     def export(self, file_seq: int = 1, out_dir: str | None = None) -> list[str]:
         self.step = "export"
         return export_bank_files(self.store, [self.business_date], file_seq, out_dir)
 
     def fail(self) -> None:
-        self._log(FAIL, self.step)
+        """Log the failure and remove what nobody will see."""
+        if self.committed:
+            self.store.log_events(self.store.event(self.run_id, self.business_date, 3, FAIL, self.step))
+        else:
+            self.store.log_failure(self.run_id, self.business_date, self.step)
+            self.store.discard(self.folder)
 
 
 def run_daily_settlement(
@@ -178,16 +206,32 @@ def run_daily_settlement(
         return store.entries_on(d)
     run = DailyRun(tables, store, d)
     run.start()
+    finish(run, file_seq, out_dir)
+    return store.entries_on(d)
+
+
+def finish(run: DailyRun, file_seq: int = 1, out_dir: str | None = None) -> None:
+    """Take a started run through its other steps; whatever stops it is logged and raised again."""
     try:
         run.ingest()
         run.settle()
         run.commit()
-    except Exception:
-        run.fail()
-        raise
-    try:
         run.export(file_seq, out_dir)
     except Exception:
         run.fail()
         raise
+
+
+def run_simultaneously(tables: Tables, store: SettlementStore, d: dt.date, runs: int = 2) -> DataFrame:
+    """Start several runs for ``d`` at once, as schedulers do by mistake; returns the entries of the one that settles it."""
+    if is_settled(store, d):
+        return store.entries_on(d)
+    started = [DailyRun(tables, store, d) for _ in range(runs)]
+    for run in started:
+        run.start()
+    with ThreadPoolExecutor(runs) as pool:
+        ends = [end.exception() for end in [pool.submit(finish, run) for run in started]]
+    failed = [error for error in ends if error is not None and not isinstance(error, Overtaken)]
+    if failed:
+        raise failed[0]
     return store.entries_on(d)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsettle.operators import dimensions, feed, settle
-from cardsettle.operators.replay import settle_period
+from cardsettle.operators.replay import merchant_day_amounts, settle_period, unpaid_totals
 from cardsettle.operators.replay import transaction_lodgements as _transaction_lodgements
 from cardsettle.schemas import FEED_COLUMNS, SETTLEMENT_COLUMNS
+from cardsettle.session import stored
 from cardsettle.sources.tables import load_tables
 
 BUSINESS_DATE = dt.date(2024, 2, 15)
@@ -31,11 +32,18 @@ def _day_state(spark: SparkSession, sf_dir: str, d: dt.date):
     return tables, period, unpaid
 
 
+def _unpaid_totals(spark: SparkSession, sf_dir: str, d: dt.date):
+    """Totals on ``d`` from takings per merchant and day, which are summed up and stored first."""
+    tables = load_tables(spark, sf_dir)
+    needed = feed.visible_on(tables.feed, d).select("txn_nr", "download_ts", "terminal_id", "amount_cents")
+    first = feed.with_download_day(feed.first_versions(needed), feed.earliest_download_day(tables.feed))
+    takings = merchant_day_amounts(dimensions.attribute_merchants(first, tables.terminals, tables.merchants))
+    return tables, unpaid_totals(stored(takings, "merchant-days"), tables.params, tables.merchants, d)
+
+
 def _numbered(spark: SparkSession, sf_dir: str, d: dt.date):
-    tables, period, unpaid = _day_state(spark, sf_dir, d)
-    payable = settle.payable_merchants(settle.merchant_totals(unpaid), tables.params)
-    numbered = settle.number_credits(payable.withColumn("settle_date", F.lit(d)))
-    return tables, unpaid, numbered
+    tables, totals = _unpaid_totals(spark, sf_dir, d)
+    return tables, settle.number_credits(settle.payable_merchants(totals, tables.params).withColumn("settle_date", F.lit(d)))
 
 
 # --- feed and ingest -------------------------------------------------------------------
@@ -126,20 +134,19 @@ def minimum_payout_cents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merchant_totals(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """Unpaid total per merchant on ``d``."""
-    _, _, unpaid = _day_state(spark, sf_dir, d)
-    return settle.merchant_totals(unpaid)
+    return _unpaid_totals(spark, sf_dir, d)[1]
 
 
 def payable_merchants(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """Merchants paid on ``d``: total strictly above the minimum."""
-    tables, _, unpaid = _day_state(spark, sf_dir, d)
-    return settle.payable_merchants(settle.merchant_totals(unpaid), tables.params)
+    tables, totals = _unpaid_totals(spark, sf_dir, d)
+    return settle.payable_merchants(totals, tables.params)
 
 
 def held_balances(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """Merchants whose unpaid total carries forward from ``d``."""
-    tables, _, unpaid = _day_state(spark, sf_dir, d)
-    return settle.held_balances(settle.merchant_totals(unpaid), tables.params)
+    tables, totals = _unpaid_totals(spark, sf_dir, d)
+    return settle.held_balances(totals, tables.params)
 
 
 def merchant_payout_forecast(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
@@ -152,32 +159,34 @@ def merchant_payout_forecast(spark: SparkSession, sf_dir: str, d: dt.date = BUSI
 
 def assign_lodgement_refs(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """The day's paid merchants with their lodgement references."""
-    _, _, numbered = _numbered(spark, sf_dir, d)
+    _, numbered = _numbered(spark, sf_dir, d)
     return numbered.select("merchant_id", "title", "bsb", "account", "total_cents", "lodgement_ref")
 
 
 def credit_entries(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """The day's credit entries."""
-    _, _, numbered = _numbered(spark, sf_dir, d)
+    _, numbered = _numbered(spark, sf_dir, d)
     return settle.credit_entries(numbered)
 
 
 def balancing_debit(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """The day's single debit against the operator's account."""
-    tables, _, numbered = _numbered(spark, sf_dir, d)
+    tables, numbered = _numbered(spark, sf_dir, d)
     days = spark.range(1).select(F.lit(d).alias("settle_date"))
     return settle.balancing_debits(settle.credit_entries(numbered), tables.organisation, days)
 
 
 def stamp_transactions(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """``txn_nr → lodgement_ref`` for the transactions paid on ``d``."""
-    _, unpaid, numbered = _numbered(spark, sf_dir, d)
+    tables, _, unpaid = _day_state(spark, sf_dir, d)
+    payable = settle.payable_merchants(settle.merchant_totals(unpaid), tables.params)
+    numbered = settle.number_credits(payable.withColumn("settle_date", F.lit(d)))
     return settle.stamp_transactions(unpaid, settle.credit_entries(numbered))
 
 
 def settlement_entries_for_day(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """Credits and debit of ``d`` computed from the state the earlier days left."""
-    tables, _, numbered = _numbered(spark, sf_dir, d)
+    tables, numbered = _numbered(spark, sf_dir, d)
     credits = settle.credit_entries(numbered)
     days = spark.range(1).select(F.lit(d).alias("settle_date"))
     return credits.unionByName(settle.balancing_debits(credits, tables.organisation, days)).select(*SETTLEMENT_COLUMNS)
@@ -198,8 +207,8 @@ def transaction_lodgements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def settlements_on_date(spark: SparkSession, sf_dir: str, d: dt.date = RE_EXPORT_DATE) -> DataFrame:
-    """Entries of one settle date, from settling every day of the period."""
-    return settle.settlements_on_date(settle_period(load_tables(spark, sf_dir), through=d).entries, d)
+    """Entries of one settle date."""
+    return settle.settlements_on_date(settlement_entries_for_day(spark, sf_dir, d), d)
 
 
 def terminal_ownership_history(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -281,6 +290,26 @@ def resume_failed_run(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DA
     return run_daily_settlement(tables, store, d)
 
 
+def simultaneous_daily_runs(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
+    """Start the daily job for ``d`` twice at the same moment; returns the entries of the one run
+    that settles the day."""
+    from cardsettle.plans.daily import run_simultaneously
+
+    tables, store = _store_settled_before(spark, sf_dir, d, "simultaneous")
+    return run_simultaneously(tables, store, d)
+
+
+def compact_stored_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Settle the whole period, merge the stored files, and count what readers see of each day."""
+    from cardsettle.plans.backfill import run_backfill
+    from cardsettle.plans.compact import compact, rows_by_day
+
+    store = _fresh_store(spark, "compact")
+    run_backfill(load_tables(spark, sf_dir), store, export=False)
+    compact(store)
+    return rows_by_day(store)
+
+
 def _day_entries(spark: SparkSession, sf_dir: str, d: dt.date) -> DataFrame:
     return settlement_entries_for_day(spark, sf_dir, d)
 
@@ -419,7 +448,7 @@ def reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = load_tables(spark, sf_dir)
     store = _fresh_store(spark, "reconcile")
     entries = run_backfill(tables, store, export=False)
-    return reconcile(entries, store.read("lodgements"), store.read("staged"))
+    return reconcile(entries, store.read("lodgements"))
 
 
 def conservation_check(spark: SparkSession, sf_dir: str) -> DataFrame:
