@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsettle.functions.dates import day_of
 from cardsettle.operators.dimensions import unique_merchants
 from cardsettle.operators.replay import carry_forward, pay_dates, payments_of, period_sql
+from cardsettle.operators.settle import minimum_payout_cents
 
 
 def owners_on(days: DataFrame, owners: DataFrame) -> DataFrame:
@@ -38,21 +39,26 @@ def settle_by_owner(first: DataFrame, owners: DataFrame, merchants: DataFrame, p
     owned = used.join(owners_on(used.select("terminal_id", "use_day").distinct(), owners), ["terminal_id", "use_day"])
     owned = owned.join(unique_merchants(merchants).select("merchant_id"), "merchant_id")
     day_amounts = owned.groupBy("merchant_id", "download_day").agg(F.sum("amount_cents").alias("day_cents"))
-    paid = pay_dates(day_amounts, payments_of(carry_forward(day_amounts, params))).filter("settle_date is not null")
+    paid = pay_dates(day_amounts, payments_of(carry_forward(day_amounts, minimum_payout_cents(params)))).filter("settle_date is not null")
     return owned.join(paid, ["merchant_id", "download_day"]).groupBy("merchant_id", "settle_date", "terminal_id").agg(
         F.sum("n_txns").alias("n_txns"), F.coalesce(F.sum("amount_cents"), F.lit(0)).cast("bigint").alias("paid_cents")
     )
 
 
 # Reference SQL (DuckDB): the carry-forward rule of the settled period over historical owners.
-_OWNED_ON_THE_DAY = """
-attributed AS (
-  SELECT f.*, m.merchant_id, substr(m.last_name, 1, 32) AS title, m.bsb, m.account
-  FROM first_days f JOIN merchants m ON m.merchant_id = (
+def owned_on_the_day(merchant: str) -> str:
+    """The condition that ``merchant`` owned the terminal of ``f`` on the day of use."""
+    return f"""{merchant}.merchant_id = (
     SELECT o.merchant_id FROM terminal_owners o
     WHERE o.terminal_id = f.terminal_id AND coalesce(CAST(f.txn_ts AS DATE), f.download_day) >= o.valid_from
       AND (o.valid_to IS NULL OR coalesce(CAST(f.txn_ts AS DATE), f.download_day) <= o.valid_to)
-    ORDER BY o.valid_from DESC, o.merchant_id DESC NULLS LAST LIMIT 1))"""
+    ORDER BY o.valid_from DESC, o.merchant_id DESC NULLS LAST LIMIT 1)"""
+
+
+_OWNED_ON_THE_DAY = f"""
+attributed AS (
+  SELECT f.*, m.merchant_id, substr(m.last_name, 1, 32) AS title, m.bsb, m.account
+  FROM first_days f JOIN merchants m ON {owned_on_the_day("m")})"""
 TERMINAL_OWNERSHIP_HISTORY_SQL = period_sql(
     """
 SELECT a.merchant_id, s.settle_date, a.terminal_id, count(*) AS n_txns, CAST(coalesce(sum(a.amount_cents), 0) AS BIGINT) AS paid_cents

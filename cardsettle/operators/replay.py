@@ -31,17 +31,19 @@ from cardsettle.sources.tables import Tables
 
 
 def merchant_day_amounts(attributed: DataFrame) -> DataFrame:
-    """Sum of non-null amounts per merchant and download day (NULL when all are null)."""
-    return attributed.groupBy("merchant_id", "download_day").agg(F.sum("amount_cents").alias("day_cents"))
+    """Sum of non-null amounts per merchant and download day (NULL when all are null), and the transactions in it."""
+    return attributed.groupBy("merchant_id", "download_day").agg(F.sum("amount_cents").alias("day_cents"), F.count("*").alias("n_txns"))
 
 
 #: Days and payments that the fold below handles in one go.
 FOLD_DAYS = 64
 
 
-def carry_forward(day_amounts: DataFrame, params: DataFrame) -> DataFrame:
-    """The daily rule for all merchants: ``merchant_id, settle_date, credit_cents`` of every payment,
-    and ``held_cents`` of what is left after the last one in a row without a ``settle_date``.
+def carry_forward(day_amounts: DataFrame, minimums: DataFrame) -> DataFrame:
+    """The daily rule for all merchants: ``merchant_id, min_cents, settle_date, credit_cents`` of every
+    payment, and ``held_cents`` of what is left after the last one in a row without a ``settle_date``.
+
+    ``minimums`` has one ``min_cents``, or several to compare.
 
     ``held_cents`` is null where only null amounts are left. Merchants with nothing left have no
     such row. The fold returns payments alone and collects them in chunks, so that adding one
@@ -49,7 +51,7 @@ def carry_forward(day_amounts: DataFrame, params: DataFrame) -> DataFrame:
     """
     days = F.sort_array(F.collect_list(F.struct("download_day", "day_cents")))
     per_merchant = day_amounts.groupBy("merchant_id").agg(days.alias("days"))
-    per_merchant = per_merchant.crossJoin(F.broadcast(minimum_payout_cents(params)))
+    per_merchant = per_merchant.crossJoin(F.broadcast(minimums))
     out = "array<struct<settle_date:date,credit_cents:bigint,held_cents:bigint,held_days:bigint>>"
     none, nothing, no_cents = F.array().cast(out), F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
     start = F.struct(no_cents.alias("balance"), nothing.alias("days"), none.alias("paid"))
@@ -70,23 +72,27 @@ def carry_forward(day_amounts: DataFrame, params: DataFrame) -> DataFrame:
 
     chunks = F.sequence(F.lit(0), ((F.size("days") - 1) / FOLD_DAYS).cast("int"))
     first = F.struct(no_cents.alias("balance"), nothing.alias("days"), F.array().cast(f"array<{out}>").alias("paid"))
-    folded = per_merchant.select("merchant_id", F.aggregate(chunks, first, fold).alias("state"))
+    folded = per_merchant.select("merchant_id", "min_cents", F.aggregate(chunks, first, fold).alias("state"))
     held = F.struct(F.lit(None).cast("date").alias("settle_date"), no_cents.alias("credit_cents"), F.col("state.balance").alias("held_cents"), F.col("state.days").alias("held_days"))
-    found = folded.select("merchant_id", F.inline(F.array_append(F.flatten("state.paid"), held)))
+    found = folded.select("merchant_id", "min_cents", F.inline(F.array_append(F.flatten("state.paid"), held)))
     return found.filter("settle_date is not null or held_days > 0").drop("held_days")
 
 
-def payments_of(after: DataFrame) -> DataFrame:
-    """The payments in ``carry_forward``'s result: ``merchant_id, settle_date, credit_cents``."""
-    return after.filter("settle_date is not null").select("merchant_id", "settle_date", "credit_cents")
+def payments_of(after: DataFrame, *keys: str) -> DataFrame:
+    """The payments in ``carry_forward``'s result: ``merchant_id, settle_date, credit_cents`` and any further keys."""
+    return after.filter("settle_date is not null").select("merchant_id", *keys, "settle_date", "credit_cents")
+
 
+def pay_dates(day_amounts: DataFrame, payments: DataFrame, *keys: str) -> DataFrame:
+    """``merchant_id, download_day, settle_date``: when the money of each merchant day is paid, null while it is held.
 
-def pay_dates(day_amounts: DataFrame, payments: DataFrame) -> DataFrame:
-    """``merchant_id, download_day, settle_date``: when the money of each merchant day is paid, null while it is held."""
-    days = day_amounts.join(payments.select("merchant_id", F.col("settle_date").alias("download_day"), F.lit(True).alias("pays")), ["merchant_id", "download_day"], "left")
-    latest_first = Window.partitionBy("merchant_id").orderBy(F.desc("download_day"))
+    Both tables may have further ``keys`` that tell several settlements apart.
+    """
+    each = ["merchant_id", *keys]
+    paying = payments.select(*each, F.col("settle_date").alias("download_day"), F.lit(True).alias("pays"))
+    latest_first = Window.partitionBy(*each).orderBy(F.desc("download_day"))
     next_payment = F.last(F.when(F.col("pays"), F.col("download_day")), ignorenulls=True).over(latest_first)
-    return days.select("merchant_id", "download_day", next_payment.alias("settle_date"))
+    return day_amounts.join(paying, [*each, "download_day"], "left").select(*each, "download_day", next_payment.alias("settle_date"))
 
 
 def unpaid_totals(day_amounts: DataFrame, params: DataFrame, merchants: DataFrame, d: dt.date) -> DataFrame:
@@ -96,7 +102,7 @@ def unpaid_totals(day_amounts: DataFrame, params: DataFrame, merchants: DataFram
     the unpaid transactions. What was paid on earlier days is gone; ``d`` itself isn't paid yet.
     """
     known = day_amounts.filter(F.col("download_day") <= F.lit(d))
-    after = carry_forward(known, params)
+    after = carry_forward(known, minimum_payout_cents(params))
     # The payment of d is the total before it.
     due = after.filter(F.col("settle_date").isNull() | (F.col("settle_date") == F.lit(d)))
     totals = due.select("merchant_id", F.coalesce("credit_cents", "held_cents").alias("total_cents"))
@@ -162,7 +168,7 @@ def settle_period(
         first = stored(with_download_day(first_versions(feed), earliest_download_day(tables.feed)), "first-versions")
     attributed = attribute_merchants(first, tables.terminals, tables.merchants)
     day_amounts = stored(merchant_day_amounts(attributed), "merchant-days")
-    payments = materialized(payments_of(carry_forward(day_amounts, tables.params)))
+    payments = materialized(payments_of(carry_forward(day_amounts, minimum_payout_cents(tables.params))))
     details = unique_merchants(tables.merchants)
     payable = payments.join(details, "merchant_id").select(
         "merchant_id", "title", "bsb", "account", F.col("credit_cents").alias("total_cents"), "settle_date"
@@ -194,12 +200,17 @@ period_days AS (
   FROM first_days)"""
 
 
-def _period_ctes(first: str = FIRST_VERSIONS_CTES, attributed: str = ATTRIBUTED_CTE, days: str = CALENDAR_DAYS_CTE) -> str:
+MINIMUM_PAYOUT_CENTS_SQL = """
+SELECT CAST(CAST(param_value AS DECIMAL(20, 2)) * 100 AS BIGINT) AS min_cents
+FROM settle_params WHERE param_id = 'DMIN'"""
+
+
+def _period_ctes(
+    first: str = FIRST_VERSIONS_CTES, attributed: str = ATTRIBUTED_CTE, days: str = CALENDAR_DAYS_CTE, minimum: str = MINIMUM_PAYOUT_CENTS_SQL
+) -> str:
     return f"""
 {first}, {attributed},
-minimum AS (
-  SELECT CAST(CAST(param_value AS DECIMAL(20, 2)) * 100 AS BIGINT) AS min_cents
-  FROM settle_params WHERE param_id = 'DMIN'),
+minimum AS ({minimum}),
 merchant_days AS (
   SELECT merchant_id, download_day, CAST(coalesce(sum(amount_cents), 0) AS BIGINT) AS cents,
          row_number() OVER (PARTITION BY merchant_id ORDER BY download_day) AS i
@@ -280,7 +291,7 @@ day_entries AS (SELECT * FROM day_credits UNION ALL SELECT * FROM day_debit)"""
 
 def period_sql(select: str, **ctes: str) -> str:
     """A query over the settled period's CTEs (``first_days``, ``attributed``, ``payments``,
-    ``numbered``, ``entries``, ``stamps``, ...); ``ctes`` replace the first versions, owners or days."""
+    ``numbered``, ``entries``, ``stamps``, ...); ``ctes`` replace the first versions, owners, days or minimum."""
     return f"WITH RECURSIVE {_period_ctes(**ctes)}\n{select}"
 
 
@@ -327,6 +338,3 @@ DAILY_SETTLEMENT_SQL = day_sql(f"SELECT {ENTRY_COLUMNS_SQL} FROM day_entries")
 STAMP_TRANSACTIONS_SQL = day_sql(
     "SELECT u.txn_nr, c.lodgement_ref FROM unpaid u JOIN day_credits c ON u.merchant_id = c.merchant_id"
 )
-MINIMUM_PAYOUT_CENTS_SQL = """
-SELECT CAST(CAST(param_value AS DECIMAL(20, 2)) * 100 AS BIGINT) AS min_cents
-FROM settle_params WHERE param_id = 'DMIN'"""

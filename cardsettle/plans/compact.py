@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsettle.operators.replay import period_sql
 from cardsettle.sources import files
 from cardsettle.sources.store import SettlementStore, Snapshot, day_column
 
@@ -60,3 +61,10 @@ def rows_by_day(store: SettlementStore, tables: tuple[str, ...] = ("staged", "se
         for table in tables
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+# Reference SQL (DuckDB): the rows that settling every day of the period stores.
+ROWS_BY_DAY_SQL = period_sql("""
+SELECT 'staged' AS table_name, download_day AS business_date, count(*) AS n_rows FROM first_days GROUP BY download_day
+UNION ALL SELECT 'settlements', settle_date, count(*) FROM entries GROUP BY settle_date
+UNION ALL SELECT 'lodgements', settle_date, count(*) FROM stamps GROUP BY settle_date""")

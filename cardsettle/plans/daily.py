@@ -35,6 +35,7 @@ from cardsettle.functions.text import valid_bsb
 from cardsettle.operators import bankfile, ledger, settle
 from cardsettle.operators.dimensions import attribute_merchants, dimension_key_check
 from cardsettle.operators.feed import ingest_batch
+from cardsettle.operators.replay import unpaid_totals
 from cardsettle.operators.report import banking_summary
 from cardsettle.schemas import FEED_COLUMNS, SETTLEMENT_COLUMNS
 from cardsettle.sources.feedfiles import finished_files, unread
@@ -101,8 +102,9 @@ def staged_takings(attributed: DataFrame, *keys: str) -> DataFrame:
     return attributed.groupBy("merchant_id", *keys).agg(F.sum("amount_cents").alias("day_cents"), F.count("*").alias("n_txns"))
 
 
-#: The tables that each run adds a folder to. ``carried`` has only the last run's.
-ADDED = ["staged", "seen", "feed_files", "merchant_days", "settlements", "lodgements", "successes"]
+#: The tables that ingest adds a folder to, and those of a whole run. ``carried`` has only the last run's.
+STAGED = ["staged", "seen", "feed_files", "merchant_days"]
+ADDED = [*STAGED, "settlements", "lodgements", "successes"]
 
 
 @dataclass
@@ -166,10 +168,20 @@ class DailyRun:
         self._write(self._open_rows().join(stamps.select("txn_nr"), "txn_nr", "left_anti"), "carried")
         return written
 
-    def _on_top(self, latest: Snapshot) -> Snapshot:
-        if latest.last_run != self.base.last_run:
-            raise Overtaken(f"run {latest.last_run} was committed while run {self.run_id} was under way")
-        return latest.plus(self.folder, ADDED, self.run_id)
+    def _commit(self, tables: list[str]) -> None:
+        def on_top(latest: Snapshot) -> Snapshot:
+            if latest.last_run != self.base.last_run:
+                raise Overtaken(f"run {latest.last_run} was committed while run {self.run_id} was under way")
+            return latest.plus(self.folder, tables, self.run_id)
+
+        self.store.commit(on_top)
+        self.committed = True
+
+    def leave_unpaid(self) -> None:
+        """Commit the staged rows alone. They wait, with what the last run left, for the next settlement."""
+        self.step = "stage"
+        self._write(self._open_rows(), "carried")
+        self._commit(STAGED)
 
     def commit(self) -> None:
         self.step = "commit"
@@ -177,8 +189,7 @@ class DailyRun:
         if balanced_days(entries, self.store.read_folder("lodgements", self.folder)).count() != 1:
             raise SettlementError(f"run {self.run_id} does not balance")
         self._write(self.store.event(self.run_id, self.business_date, 2, SUCCESS, "Completed"), "successes")
-        self.store.commit(self._on_top)
-        self.committed = True
+        self._commit(ADDED)
         # Runs of this day that are still open stopped, or will find themselves overtaken.
         for row in ledger.open_runs(self.store.events(), self.business_date).collect():
             self.store.log_failure(row.run_id, self.business_date, "abandoned")
@@ -210,6 +221,33 @@ def run_daily_settlement(
     return store.entries_on(d)
 
 
+def stage_new(tables: Tables, store: SettlementStore, d: dt.date) -> DataFrame:
+    """Stage what is new on ``d`` without settling it, and return these rows; a second call adds nothing."""
+    run = DailyRun(tables, store, d)
+    run.start()
+    try:
+        staged = run.ingest()
+        run.leave_unpaid()
+    except Exception:
+        run.fail()
+        raise
+    return staged.select(*FEED_COLUMNS)
+
+
+def staged_with_references(store: SettlementStore) -> DataFrame:
+    """All staged transactions with the ``lodgement_ref`` of the entry that paid them, null while unpaid."""
+    return store.read("staged").select(*FEED_COLUMNS).join(store.read("lodgements").select("txn_nr", "lodgement_ref"), "txn_nr", "left")
+
+
+def unpaid_on(tables: Tables, store: SettlementStore, d: dt.date) -> DataFrame:
+    """Each merchant's unpaid total when ``d`` is settled, from the stored takings; no transaction is read.
+
+    Takings belong to the merchant that owned the terminal when they were staged.
+    """
+    takings = store.read("merchant_days").withColumnRenamed("business_date", "download_day")
+    return unpaid_totals(takings, tables.params, tables.merchants, d)
+
+
 def finish(run: DailyRun, file_seq: int = 1, out_dir: str | None = None) -> None:
     """Take a started run through its other steps; whatever stops it is logged and raised again."""
     try:

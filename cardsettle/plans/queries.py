@@ -25,13 +25,6 @@ BUSINESS_DATE = dt.date(2024, 2, 15)
 RE_EXPORT_DATE = dt.date(2024, 1, 20)
 
 
-def _day_state(spark: SparkSession, sf_dir: str, d: dt.date):
-    tables = load_tables(spark, sf_dir)
-    period = settle_period(tables, through=d)
-    unpaid = dimensions.attribute_merchants(period.unsettled_on(d), tables.terminals, tables.merchants)
-    return tables, period, unpaid
-
-
 def _unpaid_totals(spark: SparkSession, sf_dir: str, d: dt.date):
     """Totals on ``d`` from takings per merchant and day, which are summed up and stored first."""
     tables = load_tables(spark, sf_dir)
@@ -65,14 +58,21 @@ def new_transactions(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DAT
 
 
 def ingest_new_transactions(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
-    """The rows the ingest of ``d`` stages: first versions first downloaded on ``d``."""
-    f = load_tables(spark, sf_dir).feed
-    return feed.ingest_batch(f, feed.staged_before(f, d), d)
+    """Stage what earlier days downloaded, then append what is new on ``d``; returns the appended rows."""
+    from cardsettle.plans.daily import stage_new
+
+    tables, store = load_tables(spark, sf_dir), _fresh_store(spark, "ingest")
+    stage_new(tables, store, d - dt.timedelta(days=1))
+    return stage_new(tables, store, d).withColumn("lodgement_ref", F.lit(None).cast("string"))
 
 
 def stage_transactions(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
-    """The staged table after the ingest of ``d``, with the stamps of earlier days."""
-    return settle_period(load_tables(spark, sf_dir), through=d).staged_on(d)
+    """Append the new rows of ``d`` to the staged table; returns all of it, with the stamps of earlier days."""
+    from cardsettle.plans.daily import stage_new, staged_with_references
+
+    tables, store = _store_settled_before(spark, sf_dir, d, "stage")
+    stage_new(tables, store, d)
+    return staged_with_references(store)
 
 
 def unsettled_transactions(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
@@ -177,11 +177,12 @@ def balancing_debit(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE
 
 
 def stamp_transactions(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
-    """``txn_nr → lodgement_ref`` for the transactions paid on ``d``."""
-    tables, _, unpaid = _day_state(spark, sf_dir, d)
-    payable = settle.payable_merchants(settle.merchant_totals(unpaid), tables.params)
-    numbered = settle.number_credits(payable.withColumn("settle_date", F.lit(d)))
-    return settle.stamp_transactions(unpaid, settle.credit_entries(numbered))
+    """Settle ``d``, which commits credits and stamps together; returns ``txn_nr → lodgement_ref`` of that day."""
+    from cardsettle.plans.daily import run_daily_settlement
+
+    tables, store = _store_settled_before(spark, sf_dir, d, "stamp")
+    run_daily_settlement(tables, store, d)
+    return store.read("lodgements").filter(F.col("settle_date") == F.lit(d)).select("txn_nr", "lodgement_ref")
 
 
 def settlement_entries_for_day(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
@@ -222,6 +223,27 @@ def terminal_ownership_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return settle_by_owner(feed.first_versions_with_day(t.feed), owners, t.merchants, t.params)
 
 
+def settlement_true_up(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each merchant is owed or must repay after owners and amounts were corrected."""
+    from cardsettle.operators.trueup import true_up
+    from cardsettle.schemas import OWNERS_SCHEMA
+    from cardsettle.sources.tables import read_with_schema
+
+    t = load_tables(spark, sf_dir)
+    owners = read_with_schema(spark, f"{sf_dir.rstrip('/')}/terminal_owners.parquet", OWNERS_SCHEMA)
+    return true_up(settle_period(t), t.feed, owners, t.merchants)
+
+
+def minimum_payout_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payments, money held back and waiting time of the period under seven minimum payouts."""
+    from cardsettle.operators.trueup import minimum_comparison
+
+    t = load_tables(spark, sf_dir)
+    first = feed.first_versions_with_day(t.feed.select("txn_nr", "download_ts", "terminal_id", "amount_cents"))
+    takings = merchant_day_amounts(dimensions.attribute_merchants(first, t.terminals, t.merchants))
+    return minimum_comparison(stored(takings, "merchant-days"))
+
+
 # --- persistent jobs over a fresh store --------------------------------------------------
 
 
@@ -341,15 +363,24 @@ def bank_file(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE, file
 
 
 def bank_files_by_day(spark: SparkSession, sf_dir: str, file_seq: int = 1) -> DataFrame:
-    """Settle the whole period and export one bank file per day; returns every day's lines."""
-    from cardsettle.operators.bankfile import bank_files_by_day as lines_by_day
+    """Settle the whole period and export one bank file per day; returns every day's lines as written."""
     from cardsettle.plans.backfill import run_backfill
+    from cardsettle.sources.bankfiles import read_bank_files
 
-    tables = load_tables(spark, sf_dir)
     store = _fresh_store(spark, "bankfiles")
-    entries = run_backfill(tables, store, file_seq=file_seq)
-    days = entries.select("settle_date").distinct()
-    return lines_by_day(entries, days, file_seq)
+    run_backfill(load_tables(spark, sf_dir), store, file_seq=file_seq)
+    return read_bank_files(spark, store.bank_file_dir()).select("settle_date", "line_no", "line")
+
+
+def bank_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Settle the whole period, and post the money of its bank files to the accounts they name."""
+    from cardsettle.operators.postings import post
+    from cardsettle.plans.backfill import run_backfill
+    from cardsettle.sources.bankfiles import read_bank_files
+
+    store = _fresh_store(spark, "postings")
+    run_backfill(load_tables(spark, sf_dir), store)
+    return post(read_bank_files(spark, store.bank_file_dir()))
 
 
 def re_export_bank_file(
@@ -576,6 +607,13 @@ def double_taps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return taps(_first(spark, sf_dir)[1])
 
 
+def card_dispute_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Payments that cardholders are likely to dispute, with the evidence for each."""
+    from cardsettle.operators.disputes import dispute_candidates
+
+    return dispute_candidates(stored(_first(spark, sf_dir)[1], "first-versions"))
+
+
 def card_balance_as_of(spark: SparkSession, sf_dir: str, at: dt.datetime = BALANCE_AS_OF) -> DataFrame:
     """Each card's last known balance before ``at``."""
     from cardsettle.operators.fraud import card_balance_as_of as balance
