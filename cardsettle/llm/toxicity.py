@@ -26,6 +26,8 @@ MAX_TEXTS = 2500
 MAX_CHARS = 20_000
 #: Bytes of text compressed at a time.
 WINDOW = 48
+#: Neighbouring windows that make a passage of about 60 words.
+PASSAGE = 8
 
 # A-Z become a-z, and every white-space character becomes a blank.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -122,29 +124,27 @@ class Classifier:
     toxic: bytes
     ordinary: bytes
     usual: float = 0.0  # a window's mean difference in the median ordinary text
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (0.0,) * 5
 
-    def difference(self, text: str | None) -> tuple[int, int, int]:
-        """Bytes that the toxic dictionary saves over the ordinary one: sum, largest, windows."""
+    def differences(self, text: str | None) -> np.ndarray:
+        """Bytes that the toxic dictionary saves over the ordinary one in each window."""
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
-        total, most, n = 0, 0, 0
-        for window in _CUT.findall(_plain(text)):
-            padded = _HEAD + window + _TAIL
-            gain = len(ordinary(padded)) - len(toxic(padded))
-            total, most, n = total + gain, max(most, gain), n + 1
-        return total, most, n
-
-    def evidence(self, text: str | None) -> tuple[float, float, float]:
-        """One, the windows' summed excess over the root of their number, and the largest difference."""
-        total, most, n = self.difference(text)
-        excess = total - n * self.usual
-        return 1.0, excess / (n + 3) ** 0.5, 10 * excess / (n + 3)
+        padded = [_HEAD + window + _TAIL for window in _CUT.findall(_plain(text))]
+        return np.array([len(ordinary(p)) - len(toxic(p)) for p in padded], float)
+
+    def evidence(self, differences: np.ndarray) -> tuple[float, ...]:
+        """One, what all windows save beyond the usual, over the root of their number and over
+        their number, the most that a passage saves, and how many places a text has for one."""
+        beyond = differences - self.usual
+        n, total = len(beyond), float(beyond.sum())
+        passage = np.convolve(beyond, np.ones(min(PASSAGE, n)), "valid").max() if n else 0.0
+        return 1.0, total / (n + 3) ** 0.5, 10 * total / (n + 3), float(passage) / 4, float(np.log1p(n / PASSAGE))
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability that each text is toxic."""
         if not len(texts):
             return np.zeros(0)
-        return 1 / (1 + np.exp(-np.clip(np.array([self.evidence(t) for t in texts]) @ np.array(self.weights), -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(np.array([self.evidence(self.differences(t)) for t in texts]) @ np.array(self.weights), -30, 30)))
 
 
 def _calibrated(evidence: np.ndarray, labels: np.ndarray, penalty: float = 0.1) -> tuple[float, ...]:
@@ -158,16 +158,26 @@ def _calibrated(evidence: np.ndarray, labels: np.ndarray, penalty: float = 0.1)
     return tuple(weights.tolist())
 
 
+def _strongest(differences: np.ndarray) -> np.ndarray:
+    """The windows of the passage that saves most."""
+    sums = np.convolve(differences, np.ones(min(PASSAGE, len(differences))), "valid")
+    return differences[sums.argmax() :][:PASSAGE]
+
+
 def fit(toxic: list[str], ordinary: list[str]) -> Classifier:
-    """Train the dictionaries on two thirds of the texts and calibrate them on the rest."""
+    """Train the dictionaries on two thirds of the texts and calibrate them on the rest.
+
+    Half of the ordinary texts of the rest also appear with a toxic passage among them, so that one
+    passage counts in a text of any length.
+    """
     words = [[_words(t) for k, t in enumerate(texts) if k % 3] for texts in (toxic, ordinary)]
-    dictionaries = train_dictionary(*words), train_dictionary(*words[::-1])
-    raw = Classifier(*dictionaries)
-    means = [total / max(n, 1) for total, _, n in map(raw.difference, ordinary[::3])]
-    centred = replace(raw, usual=float(np.median(means)))
-    held = [(t, label) for label, texts in ((1, toxic), (0, ordinary)) for t in texts[::3]]
-    evidence = np.array([centred.evidence(t) for t, _ in held])
-    return replace(centred, weights=_calibrated(evidence, np.array([label for _, label in held], float)))
+    raw = Classifier(train_dictionary(*words), train_dictionary(*words[::-1]))
+    bad, good = [[raw.differences(t) for t in texts[::3]] for texts in (toxic, ordinary)]
+    centred = replace(raw, usual=float(np.median([g.mean() for g in good if len(g)] or [0.0])))
+    passages = [_strongest(b) for b in bad if len(b)]
+    mixed = [np.concatenate((g, passages[k % len(passages)])) for k, g in enumerate(good[::2])] if passages else []
+    evidence = np.array([centred.evidence(d) for d in (*bad, *mixed, *good)])
+    return replace(centred, weights=_calibrated(evidence, np.repeat([1.0, 0.0], [len(bad) + len(mixed), len(good)])))
 
 
 def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Classifier | float:

@@ -51,3 +51,14 @@ def test_labels_of_one_class(spark):
         table = spark.createDataFrame(labels, "doc_id long, toxic int")
         assert [r.score for r in toxicity.toxicity(docs, table).collect()] == [share, share]
     assert toxicity.toxicity(docs.limit(0), table).count() == 0
+
+
+def test_one_toxic_paragraph_in_a_long_text(spark):
+    rows = _texts(1600, 5)
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(k, toxic) for k, _, toxic in rows], "doc_id long, toxic int"))
+    ordinary = [" ".join(text for k, text, toxic in _texts(160, seed) if not toxic)[:20_000] for seed in range(6, 26)]
+    paragraph = " the on ing stupid moron ating trash at worthless er moron stupid sted tion trash trash en worthless er "
+    within = [text[:9000] + paragraph + text[9000:] for text in ordinary]
+    assert sum(model.score(within) >= 0.5) >= 16
+    assert sum(model.score(ordinary) >= 0.5) <= 1
