@@ -37,6 +37,10 @@ class SeenNumbers:
     def part_path(self, part: str) -> str:
         return f"{self.root}/part={part}"
 
+    def parts(self) -> list[str]:
+        """The names of all parts, whether they count or not."""
+        return [name.removeprefix("part=") for name in files.names_in(self.spark, self.root) if name.startswith("part=")]
+
     def _named(self, path: str, columns: str, partitions: str) -> str:
         """A table over ``path``, since Spark keeps buckets only for tables with a name."""
         name = f"cardsettle_seen_{hashlib.sha256(path.encode()).hexdigest()[:16]}"

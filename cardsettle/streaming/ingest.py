@@ -3,10 +3,10 @@
 The feed is read as a file stream with its fixed schema. Each micro-batch is handled by
 ``foreachBatch``:
 
-1. numbers already staged by earlier batches are dropped with a key-only anti join, so a
-   number is staged once however late a repeat or re-send comes; of the others the first
-   versions are kept, and as in the daily ingest a null number or two different first
-   versions stop the job;
+1. numbers already staged by earlier batches are dropped, so a number is staged once however
+   late a repeat or re-send comes. They are looked up in an index (``sources.seen``), of which a
+   batch opens only the blocks that its own numbers fall into; of the others the first versions are
+   kept, and as in the daily ingest a null number or two different first versions stop the job;
 2. the new rows are written as the batch's own folder ``staged/batch=<id>``; a batch that
    is replayed after a restart overwrites its folder and reads only earlier batches, so
    the result is exactly-once;
@@ -17,7 +17,7 @@ The feed is read as a file stream with its fixed schema. Each micro-batch is han
 
 Progress (offsets and the commit log) lives in the checkpoint folder, so stopping and
 restarting at any point neither loses nor repeats a row. No watermark is used: late rows
-are never dropped, and the seen numbers are the staged table itself.
+are never dropped.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ from cardsettle.operators.feed import first_versions
 from cardsettle.operators.fraud import arithmetic_breaks
 from cardsettle.operators.sequence import count_following, micros
 from cardsettle.schemas import FEED_COLUMNS, FEED_SCHEMA
+from cardsettle.sources.seen import SeenNumbers, block_of
 
 VELOCITY_SPAN_MICROS = 10 * 60 * 1_000_000
 VELOCITY_THRESHOLD = 6
@@ -53,6 +54,7 @@ class FeedStream:
         self.spark = spark
         self.derived = frozenset(derived)
         self.out_dir = out_dir.rstrip("/")
+        self.seen = SeenNumbers(spark, self.path("seen"))
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -101,9 +103,13 @@ class FeedStream:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch_id}")
 
     def process_batch(self, batch: DataFrame, batch_id: int, terminals: DataFrame | None, merchants: DataFrame | None) -> None:
-        earlier = self._read("staged", "txn_nr bigint").filter(F.col("batch") < batch_id).select("txn_nr")
+        parts = [name for name in self.seen.parts() if int(name) < batch_id]
+        blocks = [r.block for r in batch.select(block_of("txn_nr").alias("block")).distinct().collect()] if parts else []
+        earlier = self.seen.read(parts, blocks)
         self._write(first_versions(batch.join(earlier, "txn_nr", "left_anti"), what="streamed"), "staged", batch_id)
         new = self.spark.read.schema(FEED_SCHEMA).parquet(f"{self.path('staged')}/batch={batch_id}")
+        # A replayed batch adds the same numbers once more, which changes nothing.
+        self.seen.add(new, str(batch_id))
 
         if "hourly" in self.derived:
             hourly = new.filter(F.col("terminal_id").isNotNull() & F.col("txn_ts").isNotNull()).groupBy(
