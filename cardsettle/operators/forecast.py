@@ -32,3 +32,18 @@ def payout_forecast(period: SettledPeriod, merchants: DataFrame, params: DataFra
     expected = F.when((F.col("recent_cents") > 0) & (days <= (_LAST_DAY - d).days), F.date_add(F.lit(d), days.cast("int")))
     return rows.select("merchant_id", "held_cents", "recent_cents", expected.alias("expected_date"))
 
+
+
+def debit_forecast(payments: DataFrame, d: dt.date, n_days: int = 31, weeks: int = 6) -> DataFrame:
+    """``day, forecast_cents``: what the operator's account needs on each of the ``n_days`` after ``d``.
+
+    ``payments`` (``settle_date, credit_cents``) are settled through ``d``. A day needs what its
+    weekday took on average in the last ``weeks`` weeks; days without payments count as 0.
+    """
+    spark = payments.sparkSession
+    start = d - dt.timedelta(days=7 * weeks)
+    recent = payments.filter((F.col("settle_date") > F.lit(start)) & (F.col("settle_date") <= F.lit(d)))
+    usual = recent.groupBy(F.dayofweek("settle_date").alias("weekday")).agg(F.sum("credit_cents").alias("cents"))
+    days = spark.range(1, n_days + 1).select(F.date_add(F.lit(d), F.col("id").cast("int")).alias("day"))
+    forecast = F.round(F.coalesce(F.col("cents"), F.lit(0)) / F.lit(weeks)).cast("bigint")
+    return days.withColumn("weekday", F.dayofweek("day")).join(usual, "weekday", "left").select("day", forecast.alias("forecast_cents"))

@@ -25,13 +25,18 @@ BUSINESS_DATE = dt.date(2024, 2, 15)
 RE_EXPORT_DATE = dt.date(2024, 1, 20)
 
 
-def _unpaid_totals(spark: SparkSession, sf_dir: str, d: dt.date):
-    """Totals on ``d`` from takings per merchant and day, which are summed up and stored first."""
+def _takings(spark: SparkSession, sf_dir: str, d: dt.date):
+    """What each merchant took per download day through ``d``, summed up once and stored."""
     tables = load_tables(spark, sf_dir)
     needed = feed.visible_on(tables.feed, d).select("txn_nr", "download_ts", "terminal_id", "amount_cents")
     first = feed.with_download_day(feed.first_versions(needed), feed.earliest_download_day(tables.feed))
     takings = merchant_day_amounts(dimensions.attribute_merchants(first, tables.terminals, tables.merchants))
-    return tables, unpaid_totals(stored(takings, "merchant-days"), tables.params, tables.merchants, d)
+    return tables, stored(takings, "merchant-days")
+
+
+def _unpaid_totals(spark: SparkSession, sf_dir: str, d: dt.date):
+    tables, takings = _takings(spark, sf_dir, d)
+    return tables, unpaid_totals(takings, tables.params, tables.merchants, d)
 
 
 def _numbered(spark: SparkSession, sf_dir: str, d: dt.date):
@@ -157,6 +162,15 @@ def merchant_payout_forecast(spark: SparkSession, sf_dir: str, d: dt.date = BUSI
     return payout_forecast(settle_period(tables, through=d), tables.merchants, tables.params, d)
 
 
+def working_account_forecast(spark: SparkSession, sf_dir: str, d: dt.date = dt.date(2024, 2, 29)) -> DataFrame:
+    """What the operator's account needs for the settlement of each of the 31 days after ``d``."""
+    from cardsettle.operators.forecast import debit_forecast
+    from cardsettle.operators.replay import carry_forward, payments_of
+
+    tables, takings = _takings(spark, sf_dir, d)
+    return debit_forecast(payments_of(carry_forward(takings, settle.minimum_payout_cents(tables.params))), d)
+
+
 def assign_lodgement_refs(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
     """The day's paid merchants with their lodgement references."""
     _, numbered = _numbered(spark, sf_dir, d)
