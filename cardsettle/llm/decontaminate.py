@@ -1,127 +1,183 @@
 """Find passages of benchmark items in documents by a prefix-filtered join.
 
-Every item is cut into windows of consecutive words. All words of a window must occur, so
-the window's rarest word is the only one that has to be looked up: documents meet a window
-only where they hold that word, at a position that leaves room for the words around it.
-Each meeting is then compared word for word.
+Every item is cut into windows of consecutive words, and every window into shingles of three
+words. A document that holds a window holds all of its shingles, so one of them is enough to
+look it up: the one that documents hold least often. Documents and windows are joined on this
+shingle, pairs whose window would reach over an end of the document fall away, and the others
+are compared word for word.
+
+Neither side is ever held whole. What every task gets is a bit table of fixed size that tells
+which shingles cannot belong to the benchmark; a larger benchmark only lets more of them pass
+to the join.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsettle.llm.text import whole_rows
+from cardsettle.session import stored
 
 # Bytes of UTF-8 text: A-Z become a-z, other ASCII characters but a-z and 0-9 part words.
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
+#: The same words for Spark's functions, in texts that still have their capitals.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-#: Benchmark text held in a task's memory at a time; larger benchmarks are searched in blocks.
-BLOCK_BYTES = 32 << 20
+SHINGLE_WORDS = 3
+#: The bit table has 2 to this power bits: 8 MB.
+TABLE_BITS = 26
+# Spark's bitmap functions number bits from 1 and keep so many in one value.
+_BITMAP_BITS = 32768
 
 
 def words_in(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(_TO_WORDS).split()
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, list[bytes]]]]:
-    """The items in blocks of bounded size, read one partition at a time."""
-    block, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("string"), "text").filter("text is not null").toLocalIterator():
-        if words := words_in(row.text):
-            block.append((row.item_id, words))
-            size += len(row.text)
-        if size > block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _word_counts(docs: DataFrame, vocabularies: list[Broadcast]) -> Iterator[dict[bytes, int]]:
-    """How often the words of each vocabulary occur in all documents."""
-    for vocabulary in vocabularies:
-
-        def count(batches: Iterator[pd.DataFrame], vocabulary=vocabulary) -> Iterator[pd.DataFrame]:
-            wanted, found = vocabulary.value, Counter()
-            for batch in batches:
-                for text in batch["text"]:
-                    found.update(wanted.intersection(words_in(text)))
-            yield pd.DataFrame({"word": list(found.keys()), "n": list(found.values())})
-
-        counted = docs.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        yield {bytes(row.word): row.n for row in counted.toLocalIterator()}
-
-
-def _index(items: list[tuple[str, list[bytes]]], counts: dict[bytes, int], window: int) -> dict:
-    """Windows under their rarest word: {word: [(offset of the word, window, item ids)]}."""
-    owners: dict[tuple[bytes, ...], set[str]] = defaultdict(set)
-    for item, words in items:
-        for k in range(max(1, len(words) - window + 1)):
-            owners[tuple(words[k : k + window])].update([item] if item is not None else [])
-    index = defaultdict(list)
-    for words, ids in owners.items():
-        offset = min(range(len(words)), key=lambda k: (counts.get(words[k], 0), words[k]))
-        if counts.get(words[offset], 0):  # else no document holds the window
-            index[words[offset]].append((offset, list(words), sorted(ids)))
-    return dict(index)
-
-
-def matches(words: list[bytes], index: dict) -> tuple[set[int], set[str]]:
-    """Positions of the words inside any window's occurrence, and the items that own such windows."""
-    hit: set[int] = set()
-    items: set[str] = set()
-    if index.keys().isdisjoint(words):
-        return hit, items
-    for place, word in enumerate(words):
-        for offset, window, ids in index.get(word, ()):
-            start = place - offset
-            if start >= 0 and start + len(window) <= len(words) and words[start : start + len(window)] == window:
-                hit.update(range(start, start + len(window)))
-                items.update(ids)
-    return hit, items
-
-
-def _with_matches(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """``row`` with the matches of its text; ``docs`` is read once for counts and once for matches."""
-    context = docs.sparkSession.sparkContext
-    blocks, vocabularies = [], []
-    for items in _item_blocks(benchmark, block_bytes):
-        blocks.append(context.broadcast(items))
-        vocabularies.append(context.broadcast({word for _, words in items for word in words}))
-    indexes = [
-        context.broadcast(_index(block.value, counts, window))
-        for block, counts in zip(blocks, _word_counts(docs, vocabularies), strict=True)
-    ]
-
-    def search(texts: pd.Series) -> pd.DataFrame:
-        split = [words_in(text) for text in texts]
-        found = [(set(), set()) for _ in split]
-        for index in indexes:
-            for (hit, items), words in zip(found, split, strict=True):
-                more_hit, more_items = matches(words, index.value)
-                hit |= more_hit
-                items |= more_items
-        return pd.DataFrame(
-            {
-                "n_words": [len(words) for words in split],
-                "n_hit": [len(hit) for hit, _ in found],
-                "items": [sorted(items) for _, items in found],
-            }
-        )
-
-    searched = F.pandas_udf(search, "n_words long, n_hit long, items array<string>")
-    return whole_rows(docs).select("row", searched("row.text").alias("found"))
-
-
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
+    """A number for each run of ``size`` words. Different runs may share one; the words decide later."""
+    n = max(0, len(word_hashes) - size + 1)
+    mixed = np.full(n, size, np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ word_hashes[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return mixed.view(np.int64)
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """``item_id, passage, n, shingles`` for every window of every item; a shorter item is one window."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for item, text in zip(batch["item_id"], batch["text"], strict=True):
+                words = words_in(text)
+                if not words:
+                    continue
+                n = min(window, len(words))
+                size = min(SHINGLE_WORDS, n)
+                shingles = shingle_hashes(_hashes(words), size)
+                starts = range(len(words) - n + 1)
+                yield pd.DataFrame(
+                    {
+                        "item_id": item,
+                        "passage": [b" ".join(words[k : k + n]).decode("utf-8", "surrogatepass") for k in starts],
+                        "n": n,
+                        "shingles": [shingles[k : k + n - size + 1] for k in starts],
+                    }
+                )
+
+    items = benchmark.select(F.col("item_id").cast("string"), "text")
+    return items.mapInPandas(cut, "item_id string, passage string, n int, shingles array<long>")
+
+
+def _bit_table(shingles: DataFrame, bits: int) -> np.ndarray:
+    """One bit for each value that the first ``bits`` bits of a ``shingle`` can have; set ones occur."""
+    place = F.shiftrightunsigned("shingle", 64 - bits) + 1
+    parts = shingles.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    table = np.zeros((max(1, (1 << bits) // _BITMAP_BITS), _BITMAP_BITS // 8), np.uint8)
+    for row in parts.toLocalIterator():  # never more than the table's own size
+        table[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return table.ravel()
+
+
+def _may_occur(table: np.ndarray, shingles: np.ndarray, bits: int) -> np.ndarray:
+    place = shingles.view(np.uint64) >> np.uint64(64 - bits)
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _shingle_counts(docs: DataFrame, shingles: DataFrame, sizes: list[int], bits: int) -> DataFrame:
+    """``shingle, n_found``: how often documents hold each shingle that the benchmark may have."""
+    table = docs.sparkSession.sparkContext.broadcast(_bit_table(shingles, bits))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["text"]:
+                hashes = _hashes(words_in(text))
+                for size in sizes:
+                    own = shingle_hashes(hashes, size)
+                    own, n = np.unique(own[_may_occur(table.value, own, bits)], return_counts=True)
+                    if len(own):
+                        yield pd.DataFrame({"shingle": own, "n_found": n})
+
+    found = docs.select("text").filter("text is not null").mapInPandas(count, "shingle long, n_found long")
+    return found.groupBy("shingle").agg(F.sum("n_found").alias("n_found"))
+
+
+def _rarest_shingles(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """``passage, n, shingle, offset``: the shingle to look each window up by; windows that no document can hold are left out."""
+    places = windows.select("passage", "n", F.posexplode("shingles").alias("offset", "shingle"))
+    rarity = F.struct(F.coalesce("n_found", F.lit(0)).alias("n_found"), "shingle", "offset")
+    first = places.join(counts, "shingle", "left").groupBy("passage", "n").agg(F.min(rarity).alias("first"))
+    return first.filter("first.n_found > 0").select("passage", "n", "first.shingle", "first.offset")
+
+
+def _candidates(docs: DataFrame, prefixes: DataFrame, sizes: list[int], window: int, bits: int) -> DataFrame:
+    """``text_key, shingle, place, first, around``: where documents hold a shingle that windows are looked up by.
+
+    ``around`` has the words that a window with this shingle could cover, from word number ``first`` on.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(_bit_table(prefixes, bits))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, text in zip(batch["text_key"], batch["text"], strict=True):
+                words = words_in(text)
+                hashes = _hashes(words)
+                for size in sizes:
+                    own = shingle_hashes(hashes, size)
+                    places = np.flatnonzero(_may_occur(table.value, own, bits))
+                    for part in np.split(places, range(4096, len(places), 4096)):
+                        if len(part):
+                            first = np.maximum(part - (window - size), 0)
+                            around = [b" ".join(words[a : p + window]).decode("utf-8", "surrogatepass") for a, p in zip(first, part, strict=True)]
+                            yield pd.DataFrame({"text_key": key, "shingle": own[part], "place": part, "first": first, "around": around})
+
+    texts = docs.filter("text is not null").select(_text_key(F.col("text")).alias("text_key"), "text")
+    return texts.mapInPandas(search, "text_key string, shingle long, place int, first int, around string")
+
+
+def _text_key(text: Column) -> Column:
+    """Equal texts have equal matches, so these are found and kept by text, not by row."""
+    return F.sha2(text, 256)
+
+
+def passages_found(docs: DataFrame, windows: DataFrame, window: int, table_bits: int = TABLE_BITS) -> DataFrame:
+    """``text_key, start, n, passage``: every occurrence of a window in a text, once for equal texts."""
+    distinct = windows.dropDuplicates(["passage"])
+    sizes = [r.size for r in distinct.select(F.least("n", F.lit(SHINGLE_WORDS)).alias("size")).distinct().collect()]
+    counts = _shingle_counts(docs, distinct.select(F.explode("shingles").alias("shingle")), sizes, table_bits)
+    prefixes = stored(_rarest_shingles(distinct, counts), "window-prefixes")
+    start = F.col("place") - F.col("offset")
+    met = _candidates(docs, prefixes, sizes, window, table_bits).join(prefixes, "shingle").filter(start >= F.col("first"))
+    held = F.array_join(F.slice(F.split("around", " "), start - F.col("first") + 1, F.col("n")), " ")
+    return met.filter(held == F.col("passage")).select("text_key", start.alias("start"), "n", "passage").distinct()
+
+
+def _words_covered(spans: Column) -> Column:
+    """Words inside any of the spans ``(start, n)``, which are in order."""
+    at = F.struct(F.lit(0).cast("long").alias("total"), F.lit(0).alias("reach"))
+
+    def add(so_far: Column, span: Column) -> Column:
+        end = span["start"] + span["n"]
+        new = F.greatest(end - F.greatest(span["start"], so_far["reach"]), F.lit(0))
+        return F.struct((so_far["total"] + new).alias("total"), F.greatest(end, so_far["reach"]).alias("reach"))
+
+    return F.aggregate(spans, at, add, lambda last: last["total"])
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, table_bits: int = TABLE_BITS) -> DataFrame:
     """Benchmark passages in each document: ``doc_id, n_words, n_hit, items, contaminated``.
 
     ``n_hit`` counts the words inside any occurrence of ``window`` consecutive item words;
@@ -129,11 +185,29 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, b
     match nothing; repeated items count under each of their ids, items without an id are
     searched but not named; each row of ``docs`` gives one row.
     """
-    rows = _with_matches(docs.select("doc_id", "text"), benchmark, window, block_bytes)
-    return rows.select("row.doc_id", "found.*", (F.col("found.n_hit") > 0).alias("contaminated"))
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The rows of ``docs`` without any benchmark passage, columns unchanged."""
-    return _with_matches(docs, benchmark, window, block_bytes).filter("found.n_hit = 0").select("row.*")
-
+    windows = stored(item_windows(benchmark, window), "item-windows")
+    found = stored(passages_found(docs, windows, window, table_bits), "passages-found")
+    hits = found.groupBy("text_key").agg(_words_covered(F.array_sort(F.collect_set(F.struct("start", "n")))).alias("n_hit"))
+    owners = windows.select("passage", "item_id").distinct()
+    named = found.select("text_key", "passage").distinct().join(owners, "passage")
+    items = named.groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+    # Written first, so that the join below knows whether the matches are few enough to broadcast.
+    matches = stored(hits.join(items, "text_key"), "benchmark-matches")
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    rows = docs.select("doc_id", words.alias("n_words"), _text_key(F.col("text")).alias("text_key"))
+    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
+    return rows.join(matches, "text_key", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), (n_hit > 0).alias("contaminated")
+    )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, table_bits: int = TABLE_BITS) -> DataFrame:
+    """The rows of ``docs`` without any benchmark passage, columns unchanged.
+
+    Rows with a null or empty text stay, repeated rows stay or go together, and an empty
+    benchmark drops nothing.
+    """
+    windows = stored(item_windows(benchmark, window), "item-windows")
+    found = stored(passages_found(docs, windows, window, table_bits).select("text_key").distinct(), "contaminated-texts")
+    rows = whole_rows(docs).withColumn("text_key", _text_key(F.col("row.text")))
+    return rows.join(found, "text_key", "left_anti").select("row.*")

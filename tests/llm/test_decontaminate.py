@@ -28,8 +28,8 @@ def _plain(text, items):
     return len(words), len(hit), sorted(found), bool(hit)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 50])
-def test_equals_a_plain_search(spark, block_bytes):
+@pytest.mark.parametrize("table_bits", [26, 4])  # so small a table lets every shingle pass
+def test_equals_a_plain_search(spark, table_bits):
     rng = random.Random(6)
     draw = lambda n: " ".join(rng.choices(["a", "b", "Ünit", "c-d", "e", "7"], k=n))
     items = [(f"i{k}", draw(rng.choice([3, 9, 10, 14, 30]))) for k in range(12)]
@@ -37,10 +37,10 @@ def test_equals_a_plain_search(spark, block_bytes):
     texts = [None, "", "A"] + [f"{draw(rng.randrange(9))}. {rng.choice(items)[1] or ''}! {draw(rng.randrange(9))}" for _ in range(80)]
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, items string")
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    for r in decontaminate.benchmark_matches(docs, benchmark, 10, block_bytes).collect():
+    for r in decontaminate.benchmark_matches(docs, benchmark, 10, table_bits).collect():
         assert (r.n_words, r.n_hit, r.items, r.contaminated) == _plain(texts[r.doc_id], items), texts[r.doc_id]
     clean = [k for k, t in enumerate(texts) if not _plain(t, items)[3]]
-    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark, 10, block_bytes).collect()) == clean
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark, 10, table_bits).collect()) == clean
 
 
 def test_empty_tables(spark):
