@@ -13,12 +13,12 @@ to the join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsettle.llm.text import whole_rows
@@ -28,8 +28,6 @@ from cardsettle.session import stored
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
-#: The same words for Spark's functions, in texts that still have their capitals.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 SHINGLE_WORDS = 3
 #: The bit table has 2 to this power bits: 8 MB.
@@ -103,13 +101,14 @@ def _shingle_counts(docs: DataFrame, shingles: DataFrame, sizes: list[int], bits
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            held = [np.empty(0, np.int64)]
             for text in batch["text"]:
                 hashes = _hashes(words_in(text))
                 for size in sizes:
                     own = shingle_hashes(hashes, size)
-                    own, n = np.unique(own[_may_occur(table.value, own, bits)], return_counts=True)
-                    if len(own):
-                        yield pd.DataFrame({"shingle": own, "n_found": n})
+                    held.append(own[_may_occur(table.value, own, bits)])
+            shingles, n = np.unique(np.concatenate(held), return_counts=True)
+            yield pd.DataFrame({"shingle": shingles, "n_found": n})
 
     found = docs.select("text").filter("text is not null").mapInPandas(count, "shingle long, n_found long")
     return found.groupBy("shingle").agg(F.sum("n_found").alias("n_found"))
@@ -123,29 +122,29 @@ def _rarest_shingles(windows: DataFrame, counts: DataFrame) -> DataFrame:
     return first.filter("first.n_found > 0").select("passage", "n", "first.shingle", "first.offset")
 
 
-def _candidates(docs: DataFrame, prefixes: DataFrame, sizes: list[int], window: int, bits: int) -> DataFrame:
-    """``text_key, shingle, place, first, around``: where documents hold a shingle that windows are looked up by.
+def _search(spark: SparkSession, prefixes: DataFrame, sizes: list[int], window: int, bits: int) -> Callable[[Column], Column]:
+    """A function of a text: its number of words, and the places of shingles that windows are looked up by.
 
-    ``around`` has the words that a window with this shingle could cover, from word number ``first`` on.
+    Each place comes with the words ``around`` it that a window could cover, ``window - 1`` before it at most.
     """
-    table = docs.sparkSession.sparkContext.broadcast(_bit_table(prefixes, bits))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, text in zip(batch["text_key"], batch["text"], strict=True):
-                words = words_in(text)
-                hashes = _hashes(words)
-                for size in sizes:
-                    own = shingle_hashes(hashes, size)
-                    places = np.flatnonzero(_may_occur(table.value, own, bits))
-                    for part in np.split(places, range(4096, len(places), 4096)):
-                        if len(part):
-                            first = np.maximum(part - (window - size), 0)
-                            around = [b" ".join(words[a : p + window]).decode("utf-8", "surrogatepass") for a, p in zip(first, part, strict=True)]
-                            yield pd.DataFrame({"text_key": key, "shingle": own[part], "place": part, "first": first, "around": around})
-
-    texts = docs.filter("text is not null").select(_text_key(F.col("text")).alias("text_key"), "text")
-    return texts.mapInPandas(search, "text_key string, shingle long, place int, first int, around string")
+    table = spark.sparkContext.broadcast(_bit_table(prefixes, bits))
+
+    def search(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            words = words_in(text)
+            hashes = _hashes(words)
+            shingles, places = [], []
+            for size in sizes:
+                own = shingle_hashes(hashes, size)
+                met = np.flatnonzero(_may_occur(table.value, own, bits))
+                shingles += own[met].tolist()
+                places += met.tolist()
+            around = [b" ".join(words[max(0, p - window + 1) : p + window]).decode("utf-8", "surrogatepass") for p in places]
+            rows.append((len(words), shingles, places, around))
+        return pd.DataFrame(rows, columns=["n_words", "shingle", "place", "around"])
+
+    return F.pandas_udf(search, "n_words long, shingle array<long>, place array<int>, around array<string>")
 
 
 def _text_key(text: Column) -> Column:
@@ -153,16 +152,25 @@ def _text_key(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def passages_found(docs: DataFrame, windows: DataFrame, window: int, table_bits: int = TABLE_BITS) -> DataFrame:
-    """``text_key, start, n, passage``: every occurrence of a window in a text, once for equal texts."""
+def _searched(docs: DataFrame, windows: DataFrame, window: int, bits: int) -> tuple[DataFrame, DataFrame]:
+    """The columns of ``docs`` but its text, with ``text_key`` and ``n_words``; and every window found.
+
+    The second table has ``text_key, start, n, passage``, once for equal texts.
+    """
     distinct = windows.dropDuplicates(["passage"])
     sizes = [r.size for r in distinct.select(F.least("n", F.lit(SHINGLE_WORDS)).alias("size")).distinct().collect()]
-    counts = _shingle_counts(docs, distinct.select(F.explode("shingles").alias("shingle")), sizes, table_bits)
+    counts = _shingle_counts(docs, distinct.select(F.explode("shingles").alias("shingle")), sizes, bits)
     prefixes = stored(_rarest_shingles(distinct, counts), "window-prefixes")
-    start = F.col("place") - F.col("offset")
-    met = _candidates(docs, prefixes, sizes, window, table_bits).join(prefixes, "shingle").filter(start >= F.col("first"))
-    held = F.array_join(F.slice(F.split("around", " "), start - F.col("first") + 1, F.col("n")), " ")
-    return met.filter(held == F.col("passage")).select("text_key", start.alias("start"), "n", "passage").distinct()
+    search = _search(docs.sparkSession, prefixes, sizes, window, bits)
+    others = [name for name in docs.columns if name != "text"]
+    rows = stored(docs.select(*others, _text_key(F.col("text")).alias("text_key"), search(F.col("text")).alias("found")), "searched-texts")
+
+    places = rows.select("text_key", F.explode(F.arrays_zip("found.shingle", "found.place", "found.around")).alias("at"))
+    met = places.select("text_key", "at.*").join(prefixes, "shingle")
+    start, first = F.col("place") - F.col("offset"), F.greatest(F.col("place") - (window - 1), F.lit(0))
+    held = F.array_join(F.slice(F.split("around", " "), F.greatest(start - first + 1, F.lit(1)), F.col("n")), " ")
+    found = met.filter(start >= 0).filter(held == F.col("passage")).select("text_key", start.alias("start"), "n", "passage").distinct()
+    return rows.select(*others, "text_key", "found.n_words"), stored(found, "passages-found")
 
 
 def _words_covered(spans: Column) -> Column:
@@ -186,15 +194,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
     searched but not named; each row of ``docs`` gives one row.
     """
     windows = stored(item_windows(benchmark, window), "item-windows")
-    found = stored(passages_found(docs, windows, window, table_bits), "passages-found")
+    rows, found = _searched(docs.select("doc_id", "text"), windows, window, table_bits)
     hits = found.groupBy("text_key").agg(_words_covered(F.array_sort(F.collect_set(F.struct("start", "n")))).alias("n_hit"))
     owners = windows.select("passage", "item_id").distinct()
     named = found.select("text_key", "passage").distinct().join(owners, "passage")
     items = named.groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
     # Written first, so that the join below knows whether the matches are few enough to broadcast.
     matches = stored(hits.join(items, "text_key"), "benchmark-matches")
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    rows = docs.select("doc_id", words.alias("n_words"), _text_key(F.col("text")).alias("text_key"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return rows.join(matches, "text_key", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"), (n_hit > 0).alias("contaminated")
@@ -208,6 +214,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, t
     benchmark drops nothing.
     """
     windows = stored(item_windows(benchmark, window), "item-windows")
-    found = stored(passages_found(docs, windows, window, table_bits).select("text_key").distinct(), "contaminated-texts")
+    _, found = _searched(docs.select("text"), windows, window, table_bits)
     rows = whole_rows(docs).withColumn("text_key", _text_key(F.col("row.text")))
-    return rows.join(found, "text_key", "left_anti").select("row.*")
+    return rows.join(found.select("text_key"), "text_key", "left_anti").select("row.*")
