@@ -33,15 +33,23 @@ def _card_sequence(first: DataFrame) -> DataFrame:
     return with_previous(rows, ["card_id"], "txn_ts", "txn_nr", ["new_cents"])
 
 
-def fraud_report(first: DataFrame) -> DataFrame:
-    """``txn_nr, card_id, rule, expected_cents, actual_cents``: one row per broken rule."""
-    arith = arithmetic_breaks(first).select("txn_nr", "card_id", F.lit(ARITHMETIC).alias("rule"), "expected_cents", "actual_cents")
+def amount_findings(first: DataFrame) -> DataFrame:
+    """Rows of the review list for balances that do not add up within a transaction."""
+    return arithmetic_breaks(first).select("txn_nr", "card_id", F.lit(ARITHMETIC).alias("rule"), "expected_cents", "actual_cents")
+
+
+def sequence_findings(first: DataFrame) -> DataFrame:
+    """Rows of the review list for balances that differ from what the card's previous transaction left."""
     seq = _card_sequence(first.select("txn_nr", "card_id", "txn_ts", "old_cents", "new_cents"))
     broken = seq.filter(F.col("old_cents").isNotNull() & F.col("prev_new_cents").isNotNull() & (F.col("old_cents") != F.col("prev_new_cents")))
-    cont = broken.select(
+    return broken.select(
         "txn_nr", "card_id", F.lit(CONTINUITY).alias("rule"), F.col("prev_new_cents").alias("expected_cents"), F.col("old_cents").alias("actual_cents")
     )
-    return arith.unionByName(cont)
+
+
+def fraud_report(first: DataFrame) -> DataFrame:
+    """``txn_nr, card_id, rule, expected_cents, actual_cents``: one row per broken rule."""
+    return amount_findings(first).unionByName(sequence_findings(first))
 
 
 def inferred_topups(first: DataFrame) -> DataFrame:
@@ -255,6 +263,27 @@ FROM first_versions WHERE new_cents <> old_cents - amount_cents""",
     }
 
 
+def _report_changes_sql(day: str) -> str:
+    """What the transactions downloaded on ``day`` change in the report over all rows so far."""
+    from cardsettle.operators.feed import FIRST_VERSIONS_CTES
+
+    def report(name: str, days: str) -> str:
+        return f"""{name}_seq AS (
+  SELECT *, lag(new_cents) OVER (PARTITION BY card_id ORDER BY txn_ts, txn_nr) AS prev_new
+  FROM first_days WHERE {days} AND card_id IS NOT NULL AND txn_ts IS NOT NULL),
+{name} AS (
+  SELECT txn_nr, card_id, 'arithmetic' AS rule, old_cents - amount_cents AS expected_cents, new_cents AS actual_cents
+  FROM first_days WHERE {days} AND new_cents <> old_cents - amount_cents
+  UNION ALL SELECT txn_nr, card_id, 'continuity', prev_new, old_cents FROM {name}_seq WHERE old_cents <> prev_new)"""
+
+    return f"""WITH {FIRST_VERSIONS_CTES},
+{report("earlier", f"download_day < DATE '{day}'")},
+{report("later", f"download_day <= DATE '{day}'")}
+SELECT *, 1 AS change FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)
+UNION ALL SELECT *, -1 FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)"""
+
+
+FRAUD_REPORT_CHANGES_SQL = _report_changes_sql("2024-02-15")
 _FRAUD_SQL = _fraud_sql()
 CARD_FLOAT_DAILY_SQL = _FRAUD_SQL["float"]
 FRAUD_CASES_SQL = _FRAUD_SQL["cases"]

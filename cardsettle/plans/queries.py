@@ -593,6 +593,18 @@ def fraud_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report(_first(spark, sf_dir)[1])
 
 
+def fraud_report_changes(spark: SparkSession, sf_dir: str, d: dt.date = BUSINESS_DATE) -> DataFrame:
+    """What the transactions staged on ``d`` change in the fraud report: findings that appear
+    (1) or that a late row settles (-1). Earlier days are only known by their stored balances."""
+    from cardsettle.plans.daily import stage_new
+    from cardsettle.plans.screening import screen_new_rows
+
+    tables, store = _store_settled_before(spark, sf_dir, d, "screening")
+    screen_new_rows(store)
+    stage_new(tables, store, d)
+    return screen_new_rows(store)
+
+
 def fraud_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Transactions with tampered balances, grouped into cases that share cards or terminals."""
     from cardsettle.operators.fraud import fraud_cases as cases

@@ -11,7 +11,8 @@ the other finds its number taken and stops. No lock can be left behind by a cras
 Tables: ``staged`` transactions, their numbers in ``seen`` (see ``sources.seen``),
 ``settlements`` (entries), ``lodgements`` (which entry paid a transaction), ``carried`` (what
 the last run left unpaid), ``merchant_days`` (takings staged per merchant and run),
-``feed_files`` (files of the feed that were read) and ``successes``. The ``run_events``
+``feed_files`` (files of the feed that were read) and ``successes``; the ``card_`` tables belong
+to ``cardsettle.plans.screening``. The ``run_events``
 ledger has these successes and, beside the commits, the starts and failures of all runs.
 """
 
@@ -67,11 +68,12 @@ def _stored_schema(table: str) -> T.StructType:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The folders of each table as of one commit, and the last run it includes."""
+    """The folders of each table as of one commit, the last run it includes and the last whose cards were screened."""
 
     version: int = 0
     last_run: int = 0
     tables: dict[str, list[str]] = field(default_factory=dict)
+    last_screened: int = 0
 
     def plus(self, folder: str, tables: list[str], last_run: int) -> Snapshot:
         added = {t: [*self.tables.get(t, []), folder] for t in tables}
