@@ -1,8 +1,8 @@
 """Near-duplicate groups by SimHash fingerprints within a few differing bits.
 
 Fingerprints are compared through a hierarchical index in Gray order: fingerprints with
-similar bits stand together, each run of them is summed up by the bits that all of them
-share, and a whole run is skipped once those bits alone differ too much.
+similar bits stand together, the bits that neighbours share are kept once in the node above
+them, and a search leaves a node as soon as the differences added up on the way are too many.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsettle.llm.text import whole_rows
@@ -20,7 +20,8 @@ from cardsettle.operators.components import connected_components
 from cardsettle.session import stored
 
 BITS = 64
-RUN = 64
+FAN = 4  # nodes under one node of the index
+AT_ONCE = 1 << 17  # pairs of fingerprint and node that one search step expands
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -64,90 +65,137 @@ def _gray_rank(fps: np.ndarray) -> np.ndarray:
     return rank
 
 
+def _gray_index(fps: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Levels of the index over ``fps`` in Gray order, top first, each as ``bits, own``.
+
+    A node covers ``FAN`` neighbours of the level below. ``bits`` are what all of them share
+    and ``own`` marks the shared bits that its parent doesn't already hold.
+    """
+    every, some = fps, fps
+    levels = [(fps, np.full(len(fps), ~np.uint64(0)))]
+    while len(every) > 1:
+        starts = np.arange(0, len(every), FAN)
+        every, some = np.bitwise_and.reduceat(every, starts), np.bitwise_or.reduceat(some, starts)
+        levels.append((every, ~(every ^ some)))
+    for k, (bits, shared) in enumerate(levels[:-1]):
+        levels[k] = bits, shared & ~np.repeat(levels[k + 1][1], FAN)[: len(bits)]
+    return levels[::-1]
+
+
+def _join_groups(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the groups of each pair ``a, b``; ``group`` holds each member's smallest index so far."""
+    while len(a):
+        x, y = group[a], group[b]
+        group[np.maximum(x, y)] = np.minimum(x, y)
+        while (group[group] != group).any():
+            group[:] = group[group]
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+
+
 def links_within(fps: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same fingerprints as all pairs within ``distance`` bits do.
 
     ``fps`` are different unsigned numbers. At most one link per fingerprint is returned.
+    All fingerprints descend the index together. Each adds up the bits in which it differs
+    from the nodes on its way and leaves a node, with all below it, once they are too many.
     """
-    fps = fps[np.argsort(_gray_rank(fps), kind="stable")]
-    runs = [slice(k, min(k + RUN, len(fps))) for k in range(0, len(fps), RUN)]
-    # Upper nodes: which bits a run shares (mask), and their values.
-    every = np.array([np.bitwise_and.reduce(fps[r]) for r in runs], np.uint64)
-    some = np.array([np.bitwise_or.reduce(fps[r]) for r in runs], np.uint64)
-    mask = ~(every ^ some)
-    group = np.arange(len(fps))  # smallest index of the group so far
-    for i, r in enumerate(runs):
-        apart = np.bitwise_count((every[i] ^ every[i:]) & mask[i] & mask[i:])
-        for j in i + np.flatnonzero(apart <= distance):
-            other = runs[j]
-            joined = group[other]
-            if i != j and joined[0] == group[r.start] and (joined == joined[0]).all() and (group[r] == joined[0]).all():
-                continue  # both runs are in one group already
-            near = np.bitwise_count(fps[r][:, None] ^ fps[other][None, :]) <= distance
-            for x, row in zip(range(r.start, r.stop), near, strict=True):
-                met = np.unique(group[other.start + np.flatnonzero(row)])
-                met = met[met != group[x]]
-                if len(met):
-                    least = min(met[0], group[x])
-                    group[np.isin(group, np.append(met, group[x]))] = least
+    fps = fps[np.argsort(_gray_rank(fps))]
+    levels = _gray_index(fps)
+    group = np.arange(len(fps))
+    pending = [(0, group.copy(), np.zeros(len(fps), np.int64), np.zeros(len(fps), np.uint8))]
+    while pending:
+        level, query, node, apart = pending.pop()
+        if level == len(levels) - 1:
+            _join_groups(group, query, node)
+            continue
+        if len(query) > AT_ONCE:  # bounds the memory of one step
+            half = len(query) // 2
+            pending += [(level, query[part], node[part], apart[part]) for part in (slice(half), slice(half, None))]
+            continue
+        level += 1
+        bits, own = levels[level]
+        below = (node[:, None] * FAN + np.arange(FAN)).ravel()
+        query, apart = np.repeat(query, FAN), np.repeat(apart, FAN)
+        # Each pair is met once, from its first member in Gray order.
+        later = np.flatnonzero((below < len(bits)) & ((below + 1) * FAN ** (len(levels) - 1 - level) > query + 1))
+        query, below, apart = query[later], below[later], apart[later]
+        apart = apart + np.bitwise_count((fps[query] ^ bits[below]) & own[below])
+        near = np.flatnonzero(apart <= distance)
+        if len(near):
+            pending.append((level, query[near], below[near], apart[near]))
     linked = np.flatnonzero(group != np.arange(len(fps)))
     return fps[linked], fps[group[linked]]
 
 
 def _linker(distance: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Rows arrive sorted by bucket; a bucket may reach over several batches."""
-        rest = pd.DataFrame({"bucket": np.array([], np.int64), "fp": np.array([], np.int64)})
+        """Rows arrive sorted by range; a range may reach over several batches."""
+        current, held = None, []
         for batch in batches:
-            rows = pd.concat([rest, batch], ignore_index=True)
-            last = rows["bucket"].to_numpy() == rows["bucket"].iloc[-1]
-            rest = rows[last]
-            yield from links(rows[~last])
-        yield from links(rest)
-
-    def links(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        bucket, fps = rows["bucket"].to_numpy(), rows["fp"].to_numpy().view(np.uint64)
-        if not len(bucket):
-            return
-        starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-        sizes = np.diff(np.append(starts, len(bucket)))
-        found = [links_within(fps[s : s + n], distance) for s, n in zip(starts[sizes > 1], sizes[sizes > 1], strict=True)]
-        if found:
-            a, b = (np.concatenate(side).view(np.int64) for side in zip(*found, strict=True))
-            yield pd.DataFrame({"a": a, "b": b})
+            ranges, fps = batch["range"].to_numpy(), batch["fp"].to_numpy().view(np.uint64)
+            starts = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1])) if len(ranges) else []
+            for start, end in zip(starts, np.append(starts[1:], len(ranges)), strict=True):
+                if ranges[start] != current:
+                    yield from links(held)
+                    current, held = ranges[start], []
+                held.append(fps[start:end])
+        yield from links(held)
+
+    def links(held: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        if sum(map(len, held)) > 1:
+            a, b = links_within(np.concatenate(held), distance)
+            if len(a):
+                yield pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return run
 
 
-def _part(fp, start: int, width: int):
-    return F.shiftrightunsigned(fp, start).bitwiseAND(F.lit((1 << width) - 1))
+def _top(bits: Column, width: int) -> Column:
+    """The first ``width`` bits of a long."""
+    return F.shiftrightunsigned(bits, BITS - width) if width else F.lit(0).cast("long")
 
 
-def near_links(fps: DataFrame, distance: int = 3) -> DataFrame:
+def _turned(bits: Column, by: int) -> Column:
+    """``bits`` turned to the left, so that what stood ``by`` bits from the top comes first."""
+    return F.shiftleft(bits, by).bitwiseOR(F.shiftrightunsigned(bits, BITS - by)) if by else bits
+
+
+def near_links(fps: DataFrame, distance: int = 3, range_size: int = 1024, most: int = 1 << 20) -> DataFrame:
     """Links ``a, b`` that connect every two fingerprints within ``distance`` bits, directly or in steps.
 
-    ``fps`` holds different fingerprints ``fp``. Two of them that differ in at most
-    ``distance`` bits agree in one of ``distance + 1`` parts of the fingerprint, and again in
-    one part of what remains; each fingerprint is filed under every such pair of parts. So
-    buckets stay small unless their members are near each other, and none is ever cut.
+    ``fps`` holds different fingerprints ``fp``. Cut into ``distance + 1`` parts, two near ones
+    agree in at least one part. So there is one Gray order for each part, in which that part
+    comes first, and each order is cut where the first bits change, into ranges of about
+    ``range_size``. Every range is indexed and searched on its own.
+
+    A range of more than ``most`` fingerprints is cut again: its members agree in the whole part
+    and in one part of the remaining bits, or they meet in another order. No range is left out.
     """
     parts = distance + 1
     width = BITS // parts
-    buckets = []
-    for i in range(parts):
-        start, size = i * width, width if i < parts - 1 else BITS - i * width
-        # What remains is the fingerprint turned so that this part stands on top.
-        rest_bits = BITS - size
-        rest = F.col("fp") if start + size == BITS else F.shiftleft("fp", BITS - start - size).bitwiseOR(
-            F.shiftrightunsigned("fp", start + size)
-        )
-        inner = rest_bits // parts
-        for j in range(parts):
-            at, wide = j * inner, inner if j < parts - 1 else rest_bits - j * inner
-            key = F.shiftleft(_part(F.col("fp"), start, size), wide).bitwiseOR(_part(rest, at, wide))
-            buckets.append(F.shiftleft(key, 5).bitwiseOR(F.lit(i * parts + j)))
-    filed = fps.select("fp", F.explode(F.array(*buckets)).alias("bucket"))
-    ordered = filed.repartition("bucket").sortWithinPartitions("bucket").select("bucket", "fp")
+    depth = min(width, max(0, fps.count() // range_size).bit_length())
+
+    def key(number: int, bits: Column) -> Column:
+        return F.shiftleft(bits, 5).bitwiseOR(F.lit(number))
+
+    orders = [_turned(F.col("fp"), k * width) for k in range(parts)]
+    ranges, finer = [], []
+    rest = (BITS - width) // parts
+    for k, order in enumerate(orders):
+        ranges.append(key(k, _top(order, depth)))
+        finer.append(F.array(*[
+            key(parts + k * parts + j, F.shiftleft(_top(order, width), rest).bitwiseOR(_top(_turned(order, width + j * rest), rest)))
+            for j in range(parts)
+        ]))
+    filed = fps.select("fp", F.explode(F.arrays_zip(F.array(*ranges).alias("range"), F.array(*finer).alias("finer"))).alias("at"))
+    filed = filed.select("fp", "at.range", "at.finer")
+    # At most (distance + 1) * 2 ** width ranges exist, so this list is small at any size.
+    large = filed.groupBy("range").count().filter(F.col("count") > most).select("range", F.lit(True).alias("large"))
+    cut = filed.join(F.broadcast(large), "range", "left").select(
+        "fp", F.explode(F.when(F.col("large"), F.col("finer")).otherwise(F.array("range"))).alias("range")
+    )
+    ordered = cut.repartition("range").sortWithinPartitions("range").select("range", "fp")
     return ordered.mapInPandas(_linker(distance), "a long, b long")
 
 

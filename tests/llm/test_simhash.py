@@ -87,3 +87,27 @@ def test_different_texts_stay_whatever_their_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = sorted((r.text.lower(), r.doc_id) for r in simhash.keep_one_each(docs).collect())
     assert kept == [("a b c", None), ("d e f", None), ("g h i", 7), ("j k l", 3), ("x y z", 7)]
+
+
+def test_every_way_of_cutting_ranges_finds_the_same_groups(spark):
+    rng = np.random.default_rng(9)
+    fps = [int(x) for x in rng.integers(0, 1 << 63, 40, np.uint64)]
+    for _ in range(300):  # chains: each new one differs in up to five bits from an earlier one
+        flips = rng.choice(64, rng.integers(1, 6), replace=False)
+        fps.append(fps[rng.integers(len(fps))] ^ sum(1 << int(b) for b in flips))
+    fps = sorted(set(fps))
+    table = spark.createDataFrame([(int(np.uint64(x).astype(np.int64)),) for x in fps], "fp long")
+    for distance in (1, 3, 4):
+        expected = _groups(range(len(fps)), fps, distance)
+        for range_size, most in ((1 << 20, 1 << 20), (16, 1 << 20), (64, 8), (1 << 20, 0)):
+            links = simhash.near_links(table, distance, range_size, most).collect()
+            group = {x: k for k, x in enumerate(fps)}
+            edges = [(r.a % 2**64, r.b % 2**64) for r in links]
+            assert all((a ^ b).bit_count() > 0 for a, b in edges)
+            for _ in fps:
+                before = dict(group)
+                for a, b in edges:
+                    group[a] = group[b] = min(group[a], group[b])
+                if group == before:
+                    break
+            assert [group[x] for x in fps] == [expected[k] for k in range(len(fps))]
