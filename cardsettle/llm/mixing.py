@@ -168,8 +168,9 @@ def document_rates(
 
     ``shares`` maps each domain named in column ``domain`` of the labelled documents to its
     probability. With ``least_rate`` 1 no document is lost and small domains are repeated;
-    with 0 large ones may shrink. ``targets`` and ``shares`` are those of ``fit``. Null and empty texts get the domains' prior shares. Repeated
-    rows are treated alike. Without labelled documents every document stays as it is.
+    with 0 large ones may shrink. ``targets`` and ``shares`` are those of ``fit``.
+    Null and empty texts get the domains' prior shares. Repeated rows are treated alike. Without
+    labelled documents every document stays as it is.
     """
     mix = train(docs, labels, domain, least_rate)
     if not mix.domains:
@@ -186,7 +187,11 @@ def document_rates(
 def mixed(
     docs: DataFrame, labels: DataFrame, domain: str = "lang", targets: dict[str, float] | None = None, least_rate: float = 1.0
 ) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix wants it, columns unchanged."""
+    """The rows of ``docs``, each as often as the mix wants it, columns unchanged.
+
+    Null and empty texts count as the average labelled document. Repeated rows are treated
+    alike. Without labelled documents, or without any, the table comes back as it is.
+    """
     mix = train(docs, labels, domain, least_rate)
     if not mix.domains:
         return docs

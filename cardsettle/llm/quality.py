@@ -139,6 +139,10 @@ def assess(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns unchanged."""
+    """The rows of ``docs`` that pass, with their columns unchanged.
+
+    Null and empty texts have too few words to pass. Repeated rows stay or go together, and an
+    empty table stays empty.
+    """
     rows = with_measures(whole_rows(docs), F.col("row.text"))
     return repeated_rows(rows, (~base_failed() & passes(rules)).cast("int"))
