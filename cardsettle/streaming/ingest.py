@@ -40,6 +40,10 @@ from cardsettle.sources.seen import SeenNumbers, block_of
 VELOCITY_SPAN_MICROS = 10 * 60 * 1_000_000
 VELOCITY_THRESHOLD = 6
 
+#: A batch takes whole files of about this size together. Each batch costs some seconds and looks up
+#: all earlier ones, so their number must follow the size of the feed and not its number of files.
+BATCH_BYTES = 1 << 30
+
 #: The tables a stream can keep up to date beside the staged one.
 DERIVED = ("hourly", "turnover", "breaks", "velocity")
 
@@ -154,18 +158,22 @@ class FeedStream:
         source: str,
         terminals: DataFrame | None = None,
         merchants: DataFrame | None = None,
-        max_files_per_trigger: int = 1,
+        max_files_per_trigger: int | None = None,
         available_now: bool = True,
     ) -> StreamingQuery:
-        """Start (or resume, from the checkpoint) the ingest of the Parquet files at ``source``."""
-        stream = self.spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+        """Start (or resume, from the checkpoint) the ingest of the Parquet files at ``source``.
+
+        A batch takes files up to ``BATCH_BYTES``, or the given number of files.
+        """
+        limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+        stream = self.spark.readStream.schema(FEED_SCHEMA).option(*limit).parquet(source)
         writer = stream.writeStream.foreachBatch(lambda df, bid: self.process_batch(df, bid, terminals, merchants)).option(
             "checkpointLocation", self.path("checkpoint")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    def run_available(self, source: str, terminals: DataFrame | None = None, merchants: DataFrame | None = None, max_files_per_trigger: int = 1):
+    def run_available(self, source: str, terminals: DataFrame | None = None, merchants: DataFrame | None = None, max_files_per_trigger: int | None = None):
         """Process every file available now, then stop."""
         query = self.start(source, terminals, merchants, max_files_per_trigger, available_now=True)
         query.awaitTermination()

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from cardsettle.operators import feed
 from cardsettle.operators.fraud import arithmetic_breaks, card_velocity
+from cardsettle.schemas import FEED_SCHEMA
 from cardsettle.sources.tables import load_tables
 from cardsettle.streaming.ingest import FeedStream
 
 from .helpers import assert_same_rows, rows_of
+from .tables import txn
 
 
 def test_restart_and_late_files_give_the_batch_result(spark, sf_small, tmp_path):
@@ -75,3 +77,15 @@ def test_replayed_batch_is_idempotent(spark, sf_small, tmp_path):
     assert rows_of(stream.staged()) == once
     stream.process_batch(batch, 1, t.terminals, t.merchants)
     assert rows_of(stream.staged()) == once
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    # Made-up rows: each file holds one number of its own and a later version of number 1.
+    landing = tmp_path / "landing"
+    for k in range(6):
+        rows = [txn(10 + k, f"2024-01-1{k} 18:00:00", 5, 7, None, None, 100, None), txn(1, f"2024-01-1{k} 19:00:00", 5, 7, None, None, k, None)]
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(str(landing / f"f{9 - k}"))
+    stream = FeedStream(spark, str(tmp_path / "stream")).run_available(f"{landing}/*/*.parquet")
+    assert len(list((tmp_path / "stream" / "staged").glob("batch=*"))) == 1
+    staged = {r.txn_nr: r.amount_cents for r in stream.staged().collect()}
+    assert staged == {1: 0} | {10 + k: 100 for k in range(6)}
