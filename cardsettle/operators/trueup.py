@@ -11,6 +11,7 @@ from cardsettle.functions.dates import day_of
 from cardsettle.operators.dimensions import unique_merchants
 from cardsettle.operators.ownership import owned_on_the_day, owners_on
 from cardsettle.operators.replay import SettledPeriod, carry_forward, pay_dates, payments_of, period_sql
+from cardsettle.session import stored
 
 MINIMUMS_CENTS = (0, 1000, 2000, 5000, 10_000, 20_000, 50_000)
 
@@ -28,9 +29,10 @@ def true_up(period: SettledPeriod, feed: DataFrame, owners: DataFrame, merchants
     if that is no known merchant, to nobody. A negative adjustment is to be repaid.
     """
     use_day = F.coalesce(day_of("txn_ts"), F.col("download_day"))
-    paid = period.first.select("txn_nr", "terminal_id", use_day.alias("use_day")).join(period.stamps.select("txn_nr"), "txn_nr")
+    paid = period.paid.select("txn_nr", "terminal_id", use_day.alias("use_day"))
     # Summed per terminal and day before owners are looked up, so that a busy terminal is one row.
-    used = paid.join(final_amounts(feed), "txn_nr").groupBy("terminal_id", "use_day").agg(F.sum("final_cents").alias("cents"))
+    # Stored, as both the days to look up and the amounts come from these sums.
+    used = stored(paid.join(final_amounts(feed), "txn_nr").groupBy("terminal_id", "use_day").agg(F.sum("final_cents").alias("cents")), "terminal-days")
     due = used.join(owners_on(used.select("terminal_id", "use_day"), owners), ["terminal_id", "use_day"])
     due = due.join(unique_merchants(merchants).select("merchant_id"), "merchant_id").select("merchant_id", F.lit(0).alias("paid"), F.col("cents").alias("due"))
     both = due.unionByName(period.payments.select("merchant_id", F.col("credit_cents").alias("paid"), F.lit(0).alias("due")))

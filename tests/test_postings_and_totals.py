@@ -8,8 +8,9 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from cardsettle.operators import trueup
 from cardsettle.operators.postings import file_checks, post
-from cardsettle.operators.replay import carry_forward, pay_dates, payments_of
+from cardsettle.operators.replay import carry_forward, pay_dates, payments_of, settle_period
 from cardsettle.plans import queries as q
 from cardsettle.plans.daily import run_daily_settlement, stage_new, staged_with_references, unpaid_on
 from cardsettle.sources.bankfiles import read_bank_files
@@ -95,3 +96,17 @@ def test_pay_dates(spark):
     assert {(r.merchant_id, r.download_day): r.settle_date for r in dates.collect()} == {
         (1, day[0]): day[2], (1, day[1]): day[2], (1, day[2]): day[2], (1, day[4]): None, (2, day[0]): None,
     }
+
+
+def test_true_up_looks_up_paid_transactions_once(spark, folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(trueup, "stored", lambda df, label: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    since = dt.date(2020, 1, 1)
+    # Made-up owners: terminal 10 went to merchant 2, and nobody known owned terminal 30.
+    owners = spark.createDataFrame(
+        [(10, 2, since, None), (11, 1, since, None), (20, 2, since, None), (30, 9, since, None)], "terminal_id long, merchant_id long, valid_from date, valid_to date"
+    )
+    t = load_tables(spark, folder)
+    found = trueup.true_up(settle_period(t), t.feed, owners, t.merchants)
+    assert sorted(map(tuple, found.collect())) == [(1, 2500, 1000, -1500), (2, 2001, 3501, 1500), (3, 4050, 0, -4050)]
+    assert plans[0].count("Join Inner, (txn_nr") == 1
