@@ -17,8 +17,9 @@ from cardsettle.operators.replay import period_sql
 from cardsettle.sources import files
 from cardsettle.sources.store import SettlementStore, Snapshot, day_column
 
-#: Merged files have about this size, and folders whose files have it are left alone.
-FILE_BYTES = 256 << 20
+#: Merged files have about this size, and folders whose files have it are left alone. One task sorts
+#: the rows of a file, which take some ten times as much memory as the file takes on disk.
+FILE_BYTES = 64 << 20
 
 TABLES = ("staged", "settlements", "lodgements", "merchant_days")
 

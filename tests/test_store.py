@@ -138,6 +138,17 @@ def test_merging_changes_no_row_and_runs_go_on(tables, store, spark, tmp_path):
     assert len(store.committed_run_ids()) == 3
 
 
+def test_a_merged_file_is_small_enough_for_one_task_to_sort(tables, store, monkeypatch):
+    run_daily_settlement(tables, store, DAY1)
+    run_daily_settlement(tables, store, DAY2)
+    before = rows(store.read("staged"))
+    # Made-up sizes: two folders with 96 MB in 8 files each.
+    monkeypatch.setattr(files, "size_and_count", lambda spark, folder: (96 << 20, 8))
+    assert compact(store, ("staged",)) == ["staged"]
+    assert len(store.read("staged").inputFiles()) == 3
+    assert rows(store.read("staged")) == before
+
+
 def test_a_merge_during_a_run_does_not_stop_it(tables, store):
     run_daily_settlement(tables, store, DAY1)
     run = DailyRun(tables, store, DAY2)
