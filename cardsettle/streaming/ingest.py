@@ -106,11 +106,15 @@ class FeedStream:
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch_id}")
 
-    def process_batch(self, batch: DataFrame, batch_id: int, terminals: DataFrame | None, merchants: DataFrame | None) -> None:
+    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a batch whose numbers no earlier batch has staged."""
         parts = [name for name in self.seen.parts() if int(name) < batch_id]
         blocks = [r.block for r in batch.select(block_of("txn_nr").alias("block")).distinct().collect()] if parts else []
-        earlier = self.seen.read(parts, blocks)
-        self._write(first_versions(batch.join(earlier, "txn_nr", "left_anti"), what="streamed"), "staged", batch_id)
+        # Merged, as a broadcast would send the numbers through the driver once for each batch.
+        return batch.join(self.seen.read(parts, blocks).hint("merge"), "txn_nr", "left_anti")
+
+    def process_batch(self, batch: DataFrame, batch_id: int, terminals: DataFrame | None, merchants: DataFrame | None) -> None:
+        self._write(first_versions(self.unseen(batch, batch_id), what="streamed"), "staged", batch_id)
         new = self.spark.read.schema(FEED_SCHEMA).parquet(f"{self.path('staged')}/batch={batch_id}")
         # A replayed batch adds the same numbers once more, which changes nothing.
         self.seen.add(new, str(batch_id))

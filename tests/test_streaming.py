@@ -89,3 +89,12 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert len(list((tmp_path / "stream" / "staged").glob("batch=*"))) == 1
     staged = {r.txn_nr: r.amount_cents for r in stream.staged().collect()}
     assert staged == {1: 0} | {10 + k: 100 for k in range(6)}
+
+
+def test_seen_numbers_do_not_pass_through_the_driver(spark, tmp_path):
+    stream = FeedStream(spark, str(tmp_path / "s"), ())
+    rows = spark.createDataFrame([txn(k, "2024-01-15 18:00:00", 5, 7, None, None, 100, None) for k in range(4)], FEED_SCHEMA)  # made up
+    stream.process_batch(rows.filter("txn_nr < 3"), 0, None, None)
+    fresh = stream.unseen(rows, 1)
+    assert [r.txn_nr for r in fresh.collect()] == [3]
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
