@@ -129,3 +129,20 @@ def test_keys_planted_in_given_documents(spark):
     present = {r.doc_id for r in docs.join(planted, "doc_id").select("doc_id").collect()}
     assert len(added & present) >= 0.9 * len(present) > 150
     assert len(added - present) <= 40  # of about 1,900 other long runs of letters and digits
+
+
+def test_every_example_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "SHARE", 1000)
+    texts = [f"see {k:05d}-of-the-many-pages now" if k % 10 else f"token = {k:05d}abcdefghijklmn" for k in range(6000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    runs = secrets._candidates(docs).select(F.explode("candidates").alias("c"))
+    examples = runs.select(F.lit(0).alias("network"), F.explode("c.views").alias("view"), "c.known")
+    rows = secrets._lessons(examples).collect()
+    cut = lambda data: {bytes(data[k : k + secrets.WIDTH]) for k in range(0, len(data), secrets.WIDTH)}
+    learned = set().union(*(cut(r.codes) for r in rows))
+    views = [(r.known, secrets.encode([r.view]).astype(np.uint8).tobytes()) for r in examples.collect()]
+    assert len(views) == 6000 and len(rows) == 6
+    assert all(code in learned for known, code in views if not known)
+    held = sum(code not in learned for known, code in views if known)
+    assert 60 < held < 180  # a fifth of 600 secrets sets the threshold
+    assert sum(r.kinds.count(0) for r in rows) == held
