@@ -81,3 +81,17 @@ def test_repeated_rows_and_empty_table(spark):
     rows = repeats.without_repeats(docs, 100).collect()
     assert sorted(bytes(r.rest) for r in rows) == [b"", b"", b"", b"!"]
     assert repeats.without_repeats(docs.limit(0), 100).count() == 0
+
+
+def test_contents_are_not_moved_again_to_drop_copies(spark):
+    texts = spark.createDataFrame([(1, b"a" * 200), (1, b"a" * 200), (2, b"b" * 300)], "key long, data binary")
+    runs = spark.createDataFrame([(7, 1, 0, 50, 20), (8, 2, 10, 90, 40)], "id long, key long, start long, last long, place long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        contents = repeats._contents(texts, runs, 100)
+        after_join = contents._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin")[0]
+        assert "Exchange" not in after_join
+        assert sorted((r.id, len(r.data)) for r in contents.collect()) == [(7, 150), (8, 180)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
