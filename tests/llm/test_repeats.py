@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cardsettle.llm import repeats
 
@@ -95,3 +97,20 @@ def test_contents_are_not_moved_again_to_drop_copies(spark):
         assert sorted((r.id, len(r.data)) for r in contents.collect()) == [(7, 150), (8, 180)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_texts_are_moved_compressed(spark):
+    docs = spark.createDataFrame([(k, f"{k} and the same words again. " * 40) for k in range(5)], "doc_id long, text string")
+    texts = docs.select(F.col("doc_id").alias("key"), F.col("text").cast("binary").alias("data"))
+    runs = spark.createDataFrame([(7, 1, 0, 50, 20)], "id long, key long, start long, last long, place long")
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for moving in (repeats._contents(texts, runs, 100), repeats.without_repeats(docs, 100)):
+            plan = moving._jdf.queryExecution().explainString(formatted)
+            moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+            assert any("packed#" in columns for columns in moved)
+            assert not any("data#" in columns or "text#" in columns for columns in moved)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
